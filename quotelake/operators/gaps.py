@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.timekeys import MICROS_PER_MINUTE, date_start, minute_floor, utc_date
 
-_ONE_MINUTE = F.expr("INTERVAL 1 MINUTE")
-_DAY_LAST_MINUTE = F.expr("INTERVAL 1439 MINUTE")
+
+def _minutes(n: int):
+    return F.expr(f"INTERVAL {n} MINUTE")
 
 
 def _ceil_minute(ts):
     floored = minute_floor(ts)
-    return F.when(floored < ts, floored + _ONE_MINUTE).otherwise(floored)
+    return F.when(floored < ts, floored + _minutes(1)).otherwise(floored)
 
 
 def _bounds(lake: DataFrame, start, end) -> DataFrame:
@@ -51,9 +52,9 @@ def listed_minutes(
     ).repartition("coin", "currency", "_day")
     day_start = date_start("_day")
     lo = F.greatest(F.col("_first"), day_start)
-    hi = F.least(F.col("_last"), day_start + _DAY_LAST_MINUTE)
+    hi = F.least(F.col("_last"), day_start + _minutes(1439))
     minutes = days.select(
-        "coin", "currency", F.explode(F.sequence(lo, hi, _ONE_MINUTE)).alias("minute")
+        "coin", "currency", F.explode(F.sequence(lo, hi, _minutes(1))).alias("minute")
     )
     return minutes.distinct()
 
@@ -81,8 +82,8 @@ def gap_runs(missing: DataFrame) -> DataFrame:
     """
     key = ["coin", "currency"]
     m = missing.select(*key, "minute")
-    prev = m.select(*key, (F.col("minute") + _ONE_MINUTE).alias("minute"))
-    nxt = m.select(*key, (F.col("minute") - _ONE_MINUTE).alias("minute"))
+    prev = m.select(*key, (F.col("minute") + _minutes(1)).alias("minute"))
+    nxt = m.select(*key, (F.col("minute") - _minutes(1)).alias("minute"))
     starts = m.join(prev, on=[*key, "minute"], how="left_anti")
     ends = m.join(nxt, on=[*key, "minute"], how="left_anti")
     order = Window.partitionBy(*key).orderBy("minute")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 UNTIDY_TEXT = "untidy_text"
 DUPLICATE_LISTING = "duplicate_listing"
 
-#: Stand-in end of an open listing when comparing intervals.
-_OPEN_END = F.lit("9999-12-31 00:00:00").cast("timestamp")
+#: Stand-in end of an open listing when comparing intervals (seconds since 1970).
+_OPEN_END_SECONDS = 253_402_214_400
 
 
 def tidy(text: Column) -> Column:
@@ -26,7 +26,7 @@ def pair_list_check(pairs: DataFrame) -> DataFrame:
     latest end so far passes its start, and a later one when the next start
     comes before its own end - a sweep per market, never a pairing of rows.
     """
-    end = F.coalesce(F.col("removed_at"), _OPEN_END)
+    end = F.coalesce(F.col("removed_at"), F.timestamp_seconds(F.lit(_OPEN_END_SECONDS)))
     df = pairs.withColumn("_tc", tidy(F.col("coin"))).withColumn("_tq", tidy(F.col("currency")))
     w = Window.partitionBy("_tc", "_tq").orderBy("added_at", "pair_id")
     before = F.max(F.when(F.col("_end") > F.col("added_at"), F.col("_end"))).over(

@@ -144,3 +144,140 @@ def hourly_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Stored hourly rows beside a fresh rollup of the lake, for keys both hold."""
     fresh = rollup.hourly_rollup(versions.latest_version(tables.lake_bars(spark, root)))
     return reports.hourly_reconcile(tables.hourly_history(spark, root), fresh)
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return with their
+# default parameters, over the tables registered as views under their own names.
+
+#: Mean high, low and open per UTC hour and pair over every lake row.
+HOURLY_MEANS_SQL = """
+SELECT date_trunc('hour', time) AS time, coin, avg(high) AS avg_high_price,
+  avg(low) AS avg_low_price, avg(open) AS avg_open_price, currency
+FROM lake_bars GROUP BY date_trunc('hour', time), coin, currency
+"""
+
+#: Hourly means of prices rounded to two decimals (from their shortest decimal text) and summed exactly.
+HOURLY_SCALED_MEANS_SQL = """
+SELECT date_trunc('hour', time) AS time, coin,
+  CAST(sum(CAST(CAST(high AS VARCHAR) AS DECIMAL(28, 2))) AS DOUBLE) / count(high) AS avg_high_price,
+  CAST(sum(CAST(CAST(low AS VARCHAR) AS DECIMAL(28, 2))) AS DOUBLE) / count(low) AS avg_low_price,
+  CAST(sum(CAST(CAST(open AS VARCHAR) AS DECIMAL(28, 2))) AS DOUBLE) / count(open) AS avg_open_price,
+  currency
+FROM lake_bars GROUP BY date_trunc('hour', time), coin, currency
+"""
+
+#: The last-written version of each bar key.
+LATEST_VERSIONS_SQL = """
+SELECT time, high, low, open, coin, currency, slot, fetched_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY coin, currency, time
+    ORDER BY fetched_at DESC, high DESC NULLS LAST, low DESC NULLS LAST, open DESC NULLS LAST,
+             slot DESC NULLS LAST) AS rn
+  FROM lake_bars) WHERE rn = 1
+"""
+
+#: Hourly means over the latest versions.
+HOURLY_MEANS_OF_VERSIONS_SQL = f"""
+SELECT date_trunc('hour', time) AS time, coin, avg(high) AS avg_high_price,
+  avg(low) AS avg_low_price, avg(open) AS avg_open_price, currency
+FROM ({LATEST_VERSIONS_SQL}) GROUP BY date_trunc('hour', time), coin, currency
+"""
+
+#: Least time per coin and least currency at that time.
+GROUP_FIRST_SQL = """
+SELECT coin, min(time) AS first_time,
+  min(currency) FILTER (WHERE time = mt) AS currency
+FROM (SELECT *, min(time) OVER (PARTITION BY coin) AS mt FROM lake_bars) GROUP BY coin
+"""
+
+#: Bars and rows per UTC hour and pair.
+MINUTE_COUNTS_SQL = """
+SELECT date_trunc('hour', time) AS hour, coin, currency, count(DISTINCT time) AS n_bars,
+  count(*) AS n_rows, 60 - count(DISTINCT time) AS n_missing
+FROM lake_bars GROUP BY ALL
+"""
+
+#: Latest bar per pair in its current version.
+CURRENT_PRICES_SQL = f"""
+SELECT time, high, low, open, coin, currency FROM ({LATEST_VERSIONS_SQL}) v
+WHERE time = (SELECT max(time) FROM lake_bars l WHERE l.coin = v.coin AND l.currency = v.currency)
+"""
+
+#: Keys stored more than once.
+KEY_VERSIONS_SQL = """
+SELECT coin, currency, time, count(*) AS n_rows, count(DISTINCT (high, low, open)) AS n_versions,
+  min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at
+FROM lake_bars GROUP BY coin, currency, time HAVING count(*) >= 2
+"""
+
+#: Bars failing a price check, with the first reason.
+BAD_BARS_SQL = """
+SELECT time, coin, currency, fetched_at, high, low, open,
+  CASE WHEN high IS NULL OR low IS NULL OR open IS NULL THEN 'null_price'
+       WHEN high <= 0 OR low <= 0 OR open <= 0 THEN 'nonpositive_price'
+       WHEN high < low THEN 'high_below_low' END AS reason
+FROM lake_bars
+WHERE high IS NULL OR low IS NULL OR open IS NULL OR high <= 0 OR low <= 0 OR open <= 0 OR high < low
+"""
+
+#: Rows filed under another folder than their bar time.
+MISFILED_SQL = """
+SELECT time, coin, currency, slot, dt, hr,
+  CAST((epoch(CAST(dt AS TIMESTAMP) + hr * INTERVAL 1 HOUR) - epoch(date_trunc('hour', time))) // 60 AS BIGINT)
+    AS shift_minutes
+FROM lake_bars
+WHERE dt <> CAST(time AS DATE) OR hr <> hour(time)
+"""
+
+#: Files, rows, bar hours and time span per filing folder.
+FOLDER_STATS_SQL = """
+SELECT dt, hr, count(DISTINCT source_file) AS n_files, count(*) AS n_rows,
+  count(DISTINCT date_trunc('hour', time)) AS n_bar_hours, min(time) AS first_time, max(time) AS last_time
+FROM lake_bars GROUP BY dt, hr
+"""
+
+#: Minutes in the lake's span at which a listed pair has no bar.
+MISSING_MINUTES_SQL = """
+WITH b AS (SELECT min(time) AS lo, max(time) AS hi FROM lake_bars),
+grid AS (SELECT unnest(generate_series(lo, hi, INTERVAL 1 MINUTE)) AS minute FROM b)
+SELECT DISTINCT p.coin, p.currency, g.minute FROM grid g JOIN pairs p
+  ON p.added_at <= g.minute AND (p.removed_at IS NULL OR p.removed_at > g.minute)
+WHERE NOT EXISTS (SELECT 1 FROM lake_bars l WHERE l.coin = p.coin AND l.currency = p.currency AND l.time = g.minute)
+"""
+
+#: Maximal runs of consecutive missing minutes.
+GAP_RUNS_SQL = f"""
+WITH m AS ({MISSING_MINUTES_SQL}),
+k AS (SELECT *, minute - row_number() OVER (PARTITION BY coin, currency ORDER BY minute) * INTERVAL 1 MINUTE AS grp
+      FROM m)
+SELECT coin, currency, min(minute) AS gap_start, max(minute) AS gap_end, count(*) AS n_minutes
+FROM k GROUP BY coin, currency, grp
+"""
+
+#: Distinct bar times and their hour start.
+HOUR_STARTS_SQL = """
+SELECT DISTINCT time, date_trunc('hour', time) AS hour_start FROM lake_bars
+"""
+
+#: Distinct bar times and their UTC date.
+BAR_DATES_SQL = """
+SELECT DISTINCT time, CAST(time AS DATE) AS day FROM lake_bars
+"""
+
+#: Distinct slots and their folder keys.
+SLOT_FOLDERS_SQL = """
+SELECT DISTINCT slot, strftime(slot, '%Y-%m-%d') AS date_folder, strftime(slot, '%H') AS hour_folder,
+  strftime(slot, '%Y-%m-%d-%H-%M') AS minute_stamp
+FROM lake_bars
+"""
+
+#: Stored hourly rows beside a fresh rollup of the latest versions.
+RECONCILE_SQL = f"""
+WITH s AS (
+  SELECT time, coin, currency, count(*) AS stored_rows, avg(avg_high_price) AS stored_high,
+    avg(avg_low_price) AS stored_low, avg(avg_open_price) AS stored_open
+  FROM hourly_history GROUP BY ALL
+), f AS ({HOURLY_MEANS_OF_VERSIONS_SQL})
+SELECT s.time, s.coin, s.currency, stored_rows, stored_high, stored_low, stored_open,
+  f.avg_high_price AS new_high, f.avg_low_price AS new_low, f.avg_open_price AS new_open
+FROM s JOIN f ON s.time = f.time AND s.coin = f.coin AND s.currency = f.currency
+"""

@@ -77,3 +77,106 @@ def pair_list_check(spark: SparkSession, root: str) -> DataFrame:
     """Untidy symbols and markets listed twice in the configured pair list."""
     return _pair_list_check(tables.pairs(spark, root))
 
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return with no
+# date filter, over the tables registered as views under their own names.
+
+#: Hourly rows per pair.
+RECORDS_PER_PAIR_SQL = """
+SELECT coin, currency, count(*) AS records FROM hourly_history GROUP BY coin, currency
+"""
+
+#: Greatest average high and least average low per pair.
+PAIR_EXTREMES_SQL = """
+SELECT coin, currency, max(avg_high_price) AS max_price, min(avg_low_price) AS min_price
+FROM hourly_history GROUP BY coin, currency
+"""
+
+#: Greatest average high per pair and UTC day.
+DAILY_MAX_SQL = """
+SELECT CAST(time AS DATE) AS day, coin, currency, max(avg_high_price) AS max_price
+FROM hourly_history GROUP BY ALL
+"""
+
+#: Mean stored open per pair and hour.
+HOURLY_SERIES_SQL = """
+SELECT time, coin, currency, avg(avg_open_price) AS price
+FROM hourly_history GROUP BY ALL ORDER BY coin, currency, time
+"""
+
+#: The hourly table unfiltered.
+ALL_HOURLY_ROWS_SQL = """
+SELECT time, coin, avg_high_price, avg_low_price, avg_open_price, currency FROM hourly_history
+"""
+
+#: Distinct hours and all rows per pair and UTC day.
+HOURLY_COVERAGE_SQL = """
+SELECT CAST(time AS DATE) AS day, coin, currency, count(DISTINCT time) AS n_hours, count(*) AS n_rows
+FROM hourly_history GROUP BY ALL
+"""
+
+#: Distinct whole hourly rows.
+DISTINCT_HOURLY_ROWS_SQL = """
+SELECT DISTINCT time, coin, avg_high_price, avg_low_price, avg_open_price, currency FROM hourly_history
+"""
+
+#: Hourly keys with two or more distinct price triples.
+HOURLY_CONFLICTS_SQL = """
+SELECT time, coin, currency, count(*) AS n_rows,
+  count(DISTINCT (avg_high_price, avg_low_price, avg_open_price)) AS n_versions,
+  max(avg_high_price) - min(avg_high_price) AS max_high_spread
+FROM hourly_history GROUP BY time, coin, currency
+HAVING count(DISTINCT (avg_high_price, avg_low_price, avg_open_price)) >= 2
+"""
+
+#: Run-time text parsed under the exact format rule, per request.
+PARSED_RUN_TIMES_SQL = r"""
+SELECT *,
+  CASE WHEN regexp_full_match(coalesce(run_time, ''), '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}')
+       THEN CAST(try_strptime(run_time || ' +0000', '%Y-%m-%d %H:%M %z') AS TIMESTAMPTZ) END AS run_at
+FROM run_requests
+"""
+
+#: Target hour of each request.
+PREVIOUS_HOUR_SQL = f"""
+SELECT request_id, run_time, date_trunc('hour', run_at) - INTERVAL 1 HOUR AS target_hour
+FROM ({PARSED_RUN_TIMES_SQL})
+"""
+
+#: Distinct runs with their targets.
+RUN_PLAN_SQL = f"""
+SELECT job, run_at,
+  CASE WHEN job IN ('minute_load', 'rollup') THEN date_trunc('hour', run_at) - INTERVAL 1 HOUR
+       WHEN job = 'ingest' THEN run_at END AS target,
+  count(*) AS n_requests, min(requested_at) AS first_requested_at
+FROM ({PARSED_RUN_TIMES_SQL}) WHERE run_at IS NOT NULL
+GROUP BY job, run_at
+"""
+
+#: One request per listed pair and ingest slot.
+FANOUT_SQL = f"""
+WITH s AS (
+  SELECT DISTINCT run_at AS slot, coalesce(currency, 'EUR') AS req_currency
+  FROM ({PARSED_RUN_TIMES_SQL}) WHERE job = 'ingest' AND run_at IS NOT NULL
+)
+SELECT DISTINCT s.slot, p.coin, p.currency,
+  'https://quotes.example.net/data/v2/histominute?fsym=' || p.coin || '&tsym=' || p.currency || '&limit=1' AS url
+FROM s JOIN pairs p ON p.currency = s.req_currency
+  AND p.added_at <= s.slot AND (p.removed_at IS NULL OR p.removed_at > s.slot)
+"""
+
+#: Listing issues: untidy text and overlapping listings of one market.
+PAIR_ISSUES_SQL = r"""
+WITH t AS (
+  SELECT *, upper(regexp_replace(coin, '^\s+|\s+$', '', 'g')) AS tc,
+            upper(regexp_replace(currency, '^\s+|\s+$', '', 'g')) AS tq,
+            coalesce(removed_at, TIMESTAMPTZ '9999-12-31 00:00:00+00') AS e
+  FROM pairs
+)
+SELECT pair_id, coin, currency, 'untidy_text' AS issue FROM t WHERE coin <> tc OR currency <> tq
+UNION ALL
+SELECT DISTINCT a.pair_id, a.coin, a.currency, 'duplicate_listing' FROM t a JOIN t b
+  ON a.tc = b.tc AND a.tq = b.tq AND a.pair_id <> b.pair_id
+ AND a.added_at < b.e AND b.added_at < a.e AND a.added_at < a.e AND b.added_at < b.e
+"""
