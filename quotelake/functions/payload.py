@@ -49,7 +49,11 @@ def with_payload(responses: DataFrame, body: str = "body", alias: str = "p") ->
         & F.col(alias).isNotNull()
         & F.col(f"{alias}.{CORRUPT_FIELD}").isNull()
     )
-    return responses.withColumn(alias, parse_body(b)).withColumn("parsed", F.coalesce(parsed, F.lit(False)))
+    # The struct comes out of a one-element generator so that it is computed once
+    # per row: a filter on the flags below is then not rewritten into repeated
+    # ``from_json`` calls when the optimizer pushes it towards the scan.
+    once = responses.select("*", F.inline(F.array(F.struct(parse_body(b).alias(alias)))))
+    return once.withColumn("parsed", F.coalesce(parsed, F.lit(False)))
 
 
 def status(alias: str = "p") -> Column:

@@ -8,6 +8,9 @@ stay inside whole-stage codegen and give the same keys on every cluster.
 
 from __future__ import annotations
 
+import datetime as _dt
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -103,3 +106,18 @@ def parse_run_time(text: Column | str) -> Column:
 def previous_hour(run_at: Column | str) -> Column:
     """The hour a scheduled hourly run processes: its own hour minus one hour."""
     return F.timestamp_micros(_floor_micros(run_at, MICROS_PER_HOUR) - F.lit(MICROS_PER_HOUR))
+
+
+def parse_run_time_text(text: str | None) -> _dt.datetime | None:
+    """Python twin of :func:`parse_run_time` for a single parameter: UTC datetime or None."""
+    if text is None or re.fullmatch(RUN_TIME_PATTERN[1:-1], text, flags=re.ASCII) is None:
+        return None
+    try:
+        return _dt.datetime.strptime(text, "%Y-%m-%d %H:%M").replace(tzinfo=_dt.timezone.utc)
+    except ValueError:
+        return None
+
+
+def previous_hour_of(run_at: _dt.datetime) -> _dt.datetime:
+    """Python twin of :func:`previous_hour` for a single UTC datetime."""
+    return run_at.replace(minute=0, second=0, microsecond=0) - _dt.timedelta(hours=1)

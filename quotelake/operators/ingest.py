@@ -7,7 +7,7 @@ aggregate per slot. No operator runs Python on the executors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions import payload
@@ -18,10 +18,6 @@ BAR_COLUMNS = ["time", "high", "low", "open"]
 LANDED_COLUMNS = ["time", "high", "low", "open", "coin", "currency", "slot", "fetched_at", "dt", "hr"]
 
 
-class RejectedResponseError(RuntimeError):
-    """Raised by the strict gate when a response is rejected."""
-
-
 def response_gate(responses: DataFrame, strict: bool = False) -> DataFrame:
     """One row per response: ``response_id``, ``accepted`` and the rejection ``reason``.
 
@@ -71,9 +67,13 @@ def _bar_fields(element: str = "bar") -> list:
     ]
 
 
-def explode_bars(gated: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per bar-array element with its 1-based ``position`` and ``keep`` columns."""
-    exploded = gated.select(*keep, F.posexplode(payload.bars()).alias("pos", "bar"))
+def explode_bars(gated: DataFrame, keep: list[str], bars: Column | None = None) -> DataFrame:
+    """One row per bar-array element with its 1-based ``position`` and ``keep`` columns.
+
+    ``bars`` is the array column; by default the bar array of the parsed body.
+    """
+    arr = payload.bars() if bars is None else bars
+    exploded = gated.select(*keep, F.posexplode(arr).alias("pos", "bar"))
     return exploded.select(
         *keep, (F.col("pos") + 1).cast("int").alias("position"), *_bar_fields()
     )
@@ -118,18 +118,19 @@ def with_folder_keys(bars: DataFrame) -> DataFrame:
     return bars.withColumn("dt", utc_date("time")).withColumn("hr", utc_hour("time"))
 
 
-def land_latest(gated_accepted: DataFrame) -> DataFrame:
+def land_latest(gated_accepted: DataFrame, bars: Column | None = None) -> DataFrame:
     """Lake rows from accepted responses: the last bar, tagged with the request."""
     keep = ["response_id", "coin", "currency", "slot", "fetched_at"]
-    last = gated_accepted.select(*keep, F.try_element_at(payload.bars(), F.lit(-1)).alias("bar"))
+    arr = payload.bars() if bars is None else bars
+    last = gated_accepted.select(*keep, F.try_element_at(arr, F.lit(-1)).alias("bar"))
     rows = last.select(*_bar_fields(), *keep)
     return with_folder_keys(rows)
 
 
-def land_all(gated_accepted: DataFrame) -> DataFrame:
+def land_all(gated_accepted: DataFrame, bars: Column | None = None) -> DataFrame:
     """Lake rows from accepted responses: every bar of the array (backfill answers)."""
     keep = ["response_id", "coin", "currency", "slot", "fetched_at"]
-    rows = explode_bars(gated_accepted, keep).drop("position")
+    rows = explode_bars(gated_accepted, keep, bars).drop("position")
     return with_folder_keys(rows)
 
 

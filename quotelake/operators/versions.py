@@ -20,16 +20,20 @@ PRICES = ["high", "low", "open"]
 
 
 def latest_version(
-    lake: DataFrame, carry: tuple[str, ...] = ("slot",), key: list[str] | None = None
+    lake: DataFrame,
+    carry: tuple[str, ...] = ("slot",),
+    key: list[str] | None = None,
+    first: list[str] | None = None,
 ) -> DataFrame:
     """One row per bar key holding its last-written version.
 
     Returns ``key`` columns, the prices, ``fetched_at`` and the ``carry`` columns.
     Struct comparison orders a null field first, which is the "null counting
     lowest" rule; ``carry`` columns only break exact ties deterministically.
+    ``first`` columns, when given, rank ahead of ``fetched_at`` (greatest wins).
     """
     key = key or KEY
-    order = ["fetched_at", *PRICES, *carry]
+    order = [*(first or []), "fetched_at", *PRICES, *carry]
     chosen = lake.groupBy(*key).agg(F.max(F.struct(*[F.col(c) for c in order])).alias("_v"))
     return chosen.select(*key, *[F.col(f"_v.{c}").alias(c) for c in order])
 

@@ -16,6 +16,7 @@ from quotelake.operators import checks, gaps, ingest, reports, rollup, versions
 from quotelake.plans import params
 from quotelake.schemas import MINUTE_BAR
 from quotelake.sources import tables
+from quotelake.streaming.rollup import late_rows
 
 BAR_COLUMNS = [f.name for f in MINUTE_BAR.fields]
 
@@ -30,18 +31,6 @@ def hourly_rollup_scaled(spark: SparkSession, root: str, scale: int = 2) -> Data
     return rollup.hourly_rollup(tables.lake_bars(spark, root).select(*BAR_COLUMNS), price_scale=scale)
 
 
-def hourly_rollup_backfill(
-    spark: SparkSession, root: str, first_hour: _dt.datetime | None = None, last_hour: _dt.datetime | None = None
-) -> DataFrame:
-    """Hourly means over one version per bar key, for a range of hours (default all)."""
-    lake = tables.lake_bars(spark, root)
-    if first_hour is not None:
-        lake = lake.where(F.col("time") >= F.lit(first_hour))
-    if last_hour is not None:
-        lake = lake.where(F.col("time") < F.lit(last_hour) + F.expr("INTERVAL 1 HOUR"))
-    return rollup.hourly_rollup(versions.latest_version(lake))
-
-
 def hourly_rollup_folder(
     spark: SparkSession, root: str, day: _dt.date | None = None, hour: int | None = None
 ) -> DataFrame:
@@ -281,3 +270,8 @@ SELECT s.time, s.coin, s.currency, stored_rows, stored_high, stored_low, stored_
   f.avg_high_price AS new_high, f.avg_low_price AS new_low, f.avg_open_price AS new_open
 FROM s JOIN f ON s.time = f.time AND s.coin = f.coin AND s.currency = f.currency
 """
+
+
+def stream_late_cutoff(spark: SparkSession, root: str, delay_minutes: int = 70) -> DataFrame:
+    """Lake rows the streaming rollup rejects as late when the lake arrives in fetch order."""
+    return late_rows(tables.lake_bars(spark, root), delay_minutes)

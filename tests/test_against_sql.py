@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from quotelake.plans import bars, reports, responses
+from quotelake.plans import bars, reports, responses, tables
 from tests.oracle import assert_matches
 
 CASES = [
@@ -32,7 +32,7 @@ CASES = [
     (reports.pair_list_check, reports.PAIR_ISSUES_SQL),
     (bars.hourly_rollup, bars.HOURLY_MEANS_SQL),
     (bars.hourly_rollup_scaled, bars.HOURLY_SCALED_MEANS_SQL),
-    (bars.hourly_rollup_backfill, bars.HOURLY_MEANS_OF_VERSIONS_SQL),
+    (tables.hourly_rollup_backfill, bars.HOURLY_MEANS_OF_VERSIONS_SQL),
     (bars.lake_latest_version, bars.LATEST_VERSIONS_SQL),
     (bars.group_first, bars.GROUP_FIRST_SQL),
     (bars.minute_counts_per_hour, bars.MINUTE_COUNTS_SQL),
