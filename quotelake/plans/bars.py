@@ -275,3 +275,29 @@ FROM s JOIN f ON s.time = f.time AND s.coin = f.coin AND s.currency = f.currency
 def stream_late_cutoff(spark: SparkSession, root: str, delay_minutes: int = 70) -> DataFrame:
     """Lake rows the streaming rollup rejects as late when the lake arrives in fetch order."""
     return late_rows(tables.lake_bars(spark, root), delay_minutes)
+
+
+#: Hourly means of every row filed in the busiest folder, by each row's own hour.
+FOLDER_HOURLY_SQL = """
+SELECT date_trunc('hour', time) AS time, coin, avg(high) AS avg_high_price, avg(low) AS avg_low_price,
+  avg(open) AS avg_open_price, currency
+FROM lake_bars
+WHERE (dt, hr) IN (SELECT (dt, hr) FROM lake_bars GROUP BY dt, hr ORDER BY count(*) DESC, dt, hr LIMIT 1)
+GROUP BY ALL
+"""
+
+#: The busiest folder grouped by coin only, first time's hour and least currency at it.
+COIN_ONLY_SQL = """
+WITH f AS (SELECT * FROM lake_bars
+  WHERE (dt, hr) IN (SELECT (dt, hr) FROM lake_bars GROUP BY dt, hr ORDER BY count(*) DESC, dt, hr LIMIT 1))
+SELECT date_trunc('hour', min(time)) AS time, coin, avg(high) AS avg_high_price, avg(low) AS avg_low_price,
+  avg(open) AS avg_open_price,
+  (SELECT min(currency) FROM f g WHERE g.coin = f.coin AND g.time = (SELECT min(time) FROM f h WHERE h.coin = f.coin))
+    AS currency
+FROM f GROUP BY coin
+"""
+
+#: The lake's bars in the minute-bar columns.
+ALL_BARS_SQL = """
+SELECT time, high, low, open, coin, currency FROM lake_bars
+"""

@@ -111,3 +111,37 @@ def filing_columns() -> list[str]:
     """Column order of a stored-lake table partitioned by filing folder."""
     return [c for c in STORED_COLUMNS if c not in ("dt", "hr")] + ["dt", "hr"]
 
+
+
+# Reference SQL (DuckDB dialect) stating what the lake jobs read back with
+# their default parameters, over the tables registered as views.
+
+#: The stored bars, refiled by their own UTC date and hour.
+REFILED_BARS_SQL = """
+SELECT time, high, low, open, coin, currency, slot, fetched_at,
+  CAST(time AS DATE) AS dt, CAST(hour(time) AS INTEGER) AS hr
+FROM lake_bars
+"""
+
+#: Rows of the busiest filing folder, declared columns.
+BUSIEST_FOLDER_ROWS_SQL = """
+SELECT time, high, low, open, coin, currency, slot, fetched_at, dt, hr FROM lake_bars
+WHERE (dt, hr) IN (SELECT (dt, hr) FROM lake_bars GROUP BY dt, hr ORDER BY count(*) DESC, dt, hr LIMIT 1)
+"""
+
+#: Rows of the busiest filing folder, every stored column.
+BUSIEST_FOLDER_STORED_SQL = """
+SELECT * FROM lake_bars
+WHERE (dt, hr) IN (SELECT (dt, hr) FROM lake_bars GROUP BY dt, hr ORDER BY count(*) DESC, dt, hr LIMIT 1)
+"""
+
+#: Rows whose bar date is within 30 days before the day after the last bar.
+RETAINED_ROWS_SQL = """
+SELECT * FROM lake_bars
+WHERE CAST(time AS DATE) > (SELECT max(CAST(time AS DATE)) FROM lake_bars) + 1 - 30
+"""
+
+#: Every stored row, unchanged.
+ALL_STORED_ROWS_SQL = """
+SELECT * FROM lake_bars
+"""

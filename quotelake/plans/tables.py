@@ -223,3 +223,88 @@ def hourly_day_restate(spark: SparkSession, root: str, day: _dt.date | None = No
     fresh = rollup.hourly_rollup(versions.latest_version(rows)).where(utc_date("time") == F.lit(day))
     warehouse.restate_day(spark, fresh, table, day)
     return warehouse.read_hourly(spark, table)
+
+
+# Reference SQL (DuckDB dialect) stating what the table jobs read back with
+# their default parameters, over the tables registered as views.
+
+_VERSION_ORDER = "fetched_at DESC, high DESC NULLS LAST, low DESC NULLS LAST, open DESC NULLS LAST"
+
+#: The busiest filing folder (most rows, then earliest).
+BUSIEST_FOLDER_SQL = """
+SELECT dt, hr FROM lake_bars GROUP BY dt, hr ORDER BY count(*) DESC, dt, hr LIMIT 1
+"""
+
+#: The busiest bar hour (most rows, then earliest).
+BUSIEST_HOUR_SQL = """
+SELECT date_trunc('hour', time) AS h FROM lake_bars GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1
+"""
+
+#: Minute table built from the busiest folder, repeats kept.
+MINUTE_TABLE_FROM_FOLDER_SQL = f"""
+SELECT time, high, low, open, coin, currency, CAST(time AS DATE) AS dt
+FROM lake_bars WHERE (dt, hr) IN (SELECT (dt, hr) FROM ({BUSIEST_FOLDER_SQL}))
+"""
+
+#: Minute table loaded folder by folder: earliest folder's latest version per key.
+MINUTE_TABLE_BY_FOLDER_SQL = """
+SELECT time, high, low, open, coin, currency, CAST(time AS DATE) AS dt FROM (
+  SELECT *, row_number() OVER (PARTITION BY coin, currency, time
+    ORDER BY dt, hr, fetched_at DESC, high DESC NULLS LAST, low DESC NULLS LAST, open DESC NULLS LAST) AS rn
+  FROM lake_bars) WHERE rn = 1
+"""
+
+#: Latest version per key over the whole lake, as minute-table rows.
+MINUTE_TABLE_OF_VERSIONS_SQL = f"""
+SELECT time, high, low, open, coin, currency, CAST(time AS DATE) AS dt FROM (
+  SELECT *, row_number() OVER (PARTITION BY coin, currency, time ORDER BY {_VERSION_ORDER}) AS rn
+  FROM lake_bars) WHERE rn = 1
+"""
+
+#: The busiest hour's bars known five minutes into the following hour.
+MINUTE_TABLE_ONE_RUN_SQL = f"""
+WITH h AS ({BUSIEST_HOUR_SQL})
+SELECT time, high, low, open, coin, currency, CAST(time AS DATE) AS dt FROM (
+  SELECT l.*, row_number() OVER (PARTITION BY coin, currency, time ORDER BY {_VERSION_ORDER}) AS rn
+  FROM lake_bars l, h
+  WHERE l.time >= h.h AND l.time < h.h + INTERVAL 1 HOUR AND l.fetched_at < h.h + INTERVAL 65 MINUTE)
+WHERE rn = 1
+"""
+
+#: Hourly means of the busiest hour's bars known ten minutes into the following hour.
+HOURLY_ONE_RUN_SQL = f"""
+WITH h AS ({BUSIEST_HOUR_SQL}),
+v AS (
+  SELECT l.*, h.h, row_number() OVER (PARTITION BY coin, currency, time ORDER BY {_VERSION_ORDER}) AS rn
+  FROM lake_bars l, h
+  WHERE l.time >= h.h AND l.time < h.h + INTERVAL 1 HOUR AND l.fetched_at < h.h + INTERVAL 70 MINUTE)
+SELECT h AS time, coin, avg(high) AS avg_high_price, avg(low) AS avg_low_price, avg(open) AS avg_open_price,
+  currency
+FROM v WHERE rn = 1 GROUP BY h, coin, currency
+"""
+
+#: Hourly means of the latest versions of every bar.
+_FRESH_HOURLY_SQL = f"""
+SELECT date_trunc('hour', time) AS time, coin, avg(high) AS avg_high_price, avg(low) AS avg_low_price,
+  avg(open) AS avg_open_price, currency
+FROM (SELECT *, row_number() OVER (PARTITION BY coin, currency, time ORDER BY {_VERSION_ORDER}) AS rn
+      FROM lake_bars) WHERE rn = 1 GROUP BY ALL
+"""
+
+#: The stored hourly rows plus fresh rows of keys not stored.
+HOURLY_AFTER_APPEND_SQL = f"""
+SELECT time, coin, avg_high_price, avg_low_price, avg_open_price, currency FROM hourly_history
+UNION ALL
+SELECT f.* FROM ({_FRESH_HOURLY_SQL}) f
+WHERE NOT EXISTS (SELECT 1 FROM hourly_history s
+                  WHERE s.time = f.time AND s.coin = f.coin AND s.currency = f.currency)
+"""
+
+#: The stored hourly rows with the busiest day replaced by a fresh rollup of it.
+HOURLY_AFTER_RESTATE_SQL = f"""
+WITH d AS (SELECT CAST(time AS DATE) AS d FROM lake_bars GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)
+SELECT time, coin, avg_high_price, avg_low_price, avg_open_price, currency FROM hourly_history
+WHERE CAST(time AS DATE) <> (SELECT d FROM d)
+UNION ALL
+SELECT * FROM ({_FRESH_HOURLY_SQL}) WHERE CAST(time AS DATE) = (SELECT d FROM d)
+"""

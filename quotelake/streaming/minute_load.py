@@ -38,3 +38,13 @@ def start_minute_load(
     writer = lake_stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.start()
+
+
+#: Reference SQL (DuckDB dialect): the minute table after streaming the lake in
+#: fetch order - each key's first-arriving version.
+FIRST_ARRIVALS_SQL = """
+SELECT time, high, low, open, coin, currency, CAST(time AS DATE) AS dt FROM (
+  SELECT *, row_number() OVER (PARTITION BY coin, currency, time
+    ORDER BY fetched_at, high DESC NULLS LAST, low DESC NULLS LAST, open DESC NULLS LAST) AS rn
+  FROM lake_bars) WHERE rn = 1
+"""

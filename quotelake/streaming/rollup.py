@@ -67,7 +67,7 @@ def start_hourly_rollup(
     seen_watermark: str | None = None,
 ) -> StreamingQuery:
     """Start the streaming rollup, appending closed hours as Parquet to ``out_path``."""
-    hourly = hourly_rollup_stream(lake_stream, delay_minutes, seen_watermark).where(F.col("coin").isNotNull())
+    hourly = hourly_rollup_stream(lake_stream, delay_minutes, seen_watermark)
     writer = (
         hourly.writeStream.format("parquet")
         .outputMode("append")
@@ -122,3 +122,35 @@ def late_rows(bars: DataFrame, delay_minutes: int = DEFAULT_DELAY_MINUTES) -> Da
         "time", "coin", "currency", "slot", "fetched_at",
         ((gap - F.pmod(gap, F.lit(1_000_000))) / F.lit(1_000_000)).cast("long").alias("lateness"),
     )
+
+
+# Reference SQL (DuckDB dialect) of the lateness rule over landed data and of
+# the streaming rollup's final result, over the tables registered as views.
+
+#: Each lake row with the watermark it met when rows arrive in fetch order.
+ARRIVAL_WATERMARK_SQL = """
+WITH a AS (SELECT fetched_at, max(time) AS tmax FROM lake_bars GROUP BY fetched_at),
+b AS (SELECT fetched_at, max(tmax) OVER (ORDER BY fetched_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+        - INTERVAL 70 MINUTE AS wm FROM a)
+SELECT l.*, b.wm FROM lake_bars l JOIN b USING (fetched_at)
+"""
+
+#: Rows whose hour had closed on arrival, with the lateness in whole seconds.
+LATE_ROWS_SQL = f"""
+SELECT time, coin, currency, slot, fetched_at,
+  CAST((epoch_us(wm) - epoch_us(date_trunc('hour', time) + INTERVAL 1 HOUR)) // 1000000 AS BIGINT) AS lateness
+FROM ({ARRIVAL_WATERMARK_SQL}) WHERE date_trunc('hour', time) + INTERVAL 1 HOUR <= wm
+"""
+
+#: Hourly means over the first arrival of each key among rows not late.
+STREAMED_HOURLY_SQL = f"""
+WITH kept AS (
+  SELECT * FROM ({ARRIVAL_WATERMARK_SQL}) WHERE wm IS NULL OR date_trunc('hour', time) + INTERVAL 1 HOUR > wm
+), f AS (
+  SELECT *, row_number() OVER (PARTITION BY coin, currency, time
+    ORDER BY fetched_at, high DESC NULLS LAST, low DESC NULLS LAST, open DESC NULLS LAST) AS rn
+  FROM kept)
+SELECT date_trunc('hour', time) AS time, coin, avg(high) AS avg_high_price, avg(low) AS avg_low_price,
+  avg(open) AS avg_open_price, currency
+FROM f WHERE rn = 1 GROUP BY ALL
+"""
