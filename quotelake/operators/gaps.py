@@ -75,13 +75,16 @@ def missing_minutes(
 def gap_runs(missing: DataFrame) -> DataFrame:
     """Maximal runs of consecutive missing minutes per pair: start, end, length.
 
-    Run starts (no missing minute just before) and run ends (none just after)
-    are found with anti-joins on the shifted key, which stay distributed. Only
+    The missing minutes are checkpointed once. Run starts (no missing minute
+    just before) and run ends (none just after) are found with anti-joins on
+    the shifted key, which stay distributed. Only
     these boundaries - far fewer rows than the minutes - are then numbered per
     pair to match the k-th start with the k-th end.
     """
     key = ["coin", "currency"]
-    m = missing.select(*key, "minute")
+    # The minutes are used four times below; a reliable checkpoint in the shared
+    # folder computes them once and cuts the lineage.
+    m = missing.select(*key, "minute").checkpoint(eager=True)
     prev = m.select(*key, (F.col("minute") + _minutes(1)).alias("minute"))
     nxt = m.select(*key, (F.col("minute") - _minutes(1)).alias("minute"))
     starts = m.join(prev, on=[*key, "minute"], how="left_anti")

@@ -92,6 +92,26 @@ def hour_chunks(first: _dt.datetime, last: _dt.datetime, hours: int) -> list[tup
     return out
 
 
+#: Lake rows one backfill chunk aims at; chunks are whole hours.
+ROWS_PER_CHUNK = 200_000_000
+
+
+def chunk_hours_for(lake_rows: DataFrame, first: _dt.datetime, last: _dt.datetime,
+                    rows_per_chunk: int = ROWS_PER_CHUNK) -> int:
+    """Hours per backfill chunk so that a chunk holds about ``rows_per_chunk`` lake rows.
+
+    Counting the range reads only the ``time`` column with a pushed-down
+    filter. Each chunk is one restartable unit of work.
+    """
+    n = lake_rows.where(
+        (F.col("time") >= F.lit(first)) & (F.col("time") < F.lit(last + _ONE_HOUR))
+    ).count()
+    hours = int((last + _ONE_HOUR - first) / _ONE_HOUR)
+    if n == 0:
+        return max(hours, 1)
+    return max(1, min(hours, int(hours * rows_per_chunk / n)))
+
+
 def _progress_table(table: str) -> str:
     return f"{table}_progress"
 
@@ -106,14 +126,17 @@ def finished_until(spark: SparkSession, table: str) -> _dt.datetime | None:
 
 
 def backfill_minute_table(
-    spark: SparkSession, lake_rows: DataFrame, table: str, first: _dt.datetime, last: _dt.datetime, chunk_hours: int = 24
+    spark: SparkSession, lake_rows: DataFrame, table: str, first: _dt.datetime, last: _dt.datetime,
+    chunk_hours: int | None = None,
 ) -> None:
     """Load the hours ``first`` to ``last`` (inclusive) of the lake into the minute table.
 
-    Works through ranges of ``chunk_hours`` hours, one job each, and records the
-    end of each finished range in a progress table; a restarted backfill skips
-    the ranges already done. Keys already stored keep their row.
+    Works through ranges of ``chunk_hours`` hours (by default sized from the row
+    count, see :func:`chunk_hours_for`), one job each, and records the end of
+    each finished range in a progress table; a restarted backfill skips the
+    ranges already done. Keys already stored keep their row.
     """
+    chunk_hours = chunk_hours or chunk_hours_for(lake_rows, first, last)
     warehouse.create_minute_table(spark, table)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {_progress_table(table)} (until TIMESTAMP) USING parquet")
     done = finished_until(spark, table)
@@ -203,7 +226,7 @@ def hourly_rollup_backfill(
     table = f"{run_database(spark, 'hourly_rollup_backfill')}.hourly"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {_progress_table(table)} (until TIMESTAMP) USING parquet")
     done = finished_until(spark, table)
-    for start, end in hour_chunks(first_hour, last_hour, 24):
+    for start, end in hour_chunks(first_hour, last_hour, chunk_hours_for(stored, first_hour, last_hour)):
         if done is not None and end <= done:
             continue
         rows = stored.where((F.col("time") >= F.lit(start)) & (F.col("time") < F.lit(end)))
