@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.timekeys import MICROS_PER_MINUTE, date_start, minute_floor, utc_date
+from quotelake.sources.workspace import ensure_checkpoint_dir
 
 
 def _minutes(n: int):
@@ -84,6 +85,7 @@ def gap_runs(missing: DataFrame) -> DataFrame:
     key = ["coin", "currency"]
     # The minutes are used four times below; a reliable checkpoint in the shared
     # folder computes them once and cuts the lineage.
+    ensure_checkpoint_dir(missing.sparkSession)
     m = missing.select(*key, "minute").checkpoint(eager=True)
     prev = m.select(*key, (F.col("minute") + _minutes(1)).alias("minute"))
     nxt = m.select(*key, (F.col("minute") - _minutes(1)).alias("minute"))

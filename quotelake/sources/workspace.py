@@ -3,14 +3,15 @@
 Jobs that write work under the shared folder the cluster names in
 ``spark.checkpoint.dir``: on a cluster this is a distributed file system every
 executor reaches, so written tables and checkpoints survive lost executors.
-The library never picks a machine-local folder itself; a session without a
-checkpoint folder is an error.
+On a cluster a session without a checkpoint folder is an error; only a
+``local[...]`` session, which has no cluster to share with, gets a scratch folder.
 """
 
 from __future__ import annotations
 
 import contextlib
 import datetime as _dt
+import tempfile
 import uuid
 from collections.abc import Iterator
 
@@ -27,6 +28,10 @@ def shared_root(spark: SparkSession) -> str:
     )
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no cluster to share with: a scratch folder will do.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quotelake-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir to a location every executor can reach"
@@ -83,3 +88,10 @@ def session_conf(spark: SparkSession, settings: dict[str, str]) -> Iterator[None
 def parquet_write_settings() -> dict[str, str]:
     """Settings of every Parquet write: microsecond timestamps with min/max statistics."""
     return {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write to the shared folder; returns that folder."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_root(spark))
+    return spark.sparkContext.getCheckpointDir()
