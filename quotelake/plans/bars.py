@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions import timekeys
-from quotelake.operators import checks, gaps, ingest, reports, rollup, versions
+from quotelake.operators import checks, gaps, reports, rollup, versions
 from quotelake.plans import params
 from quotelake.schemas import MINUTE_BAR
 from quotelake.sources import tables

@@ -208,11 +208,17 @@ def _hourly_copy(spark: SparkSession, root: str, label: str) -> str:
 
 
 def hourly_table_append(spark: SparkSession, root: str, skip_existing: bool = True) -> DataFrame:
-    """Append a fresh rollup of the whole lake to the hourly table, skipping stored keys."""
-    table = _hourly_copy(spark, root, "hourly_table_append")
+    """Append a fresh rollup of the whole lake to the hourly table, skipping stored keys.
+
+    The stored hourly rows are read where they lie; the appended rows go to a
+    date-partitioned table in this run's database. The hourly table afterwards
+    is both together.
+    """
+    stored = tables.hourly_history(spark, root)
+    table = f"{run_database(spark, 'hourly_table_append')}.hourly"
     fresh = rollup.hourly_rollup(versions.latest_version(tables.lake_bars(spark, root)))
-    warehouse.append_hourly(spark, fresh, table, skip_existing=skip_existing)
-    return warehouse.read_hourly(spark, table)
+    warehouse.append_hourly(spark, fresh, table, skip_existing=skip_existing, also_stored=stored if skip_existing else None)
+    return stored.unionByName(warehouse.read_hourly(spark, table))
 
 
 def hourly_rollup_backfill(
