@@ -16,6 +16,8 @@ from quotelake.operators import checks, gaps, reports, rollup, versions
 from quotelake.plans import params
 from quotelake.schemas import MINUTE_BAR
 from quotelake.sources import tables
+from quotelake.sources.lake import insert_rows
+from quotelake.sources.workspace import run_database
 from quotelake.streaming.rollup import late_rows
 
 BAR_COLUMNS = [f.name for f in MINUTE_BAR.fields]
@@ -84,8 +86,19 @@ def lake_key_versions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bar_quality_check(spark: SparkSession, root: str) -> DataFrame:
-    """Landed bars whose prices cannot be right, with the reason."""
-    return checks.bar_quality_check(tables.lake_bars(spark, root))
+    """Landed bars whose prices cannot be right, written to a quarantine table with the reason."""
+    flagged = checks.bar_quality_check(tables.lake_bars(spark, root))
+    table = f"{run_database(spark, 'bar_quality_check')}.bar_quarantine"
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} (time TIMESTAMP, coin STRING, currency STRING, "
+        "fetched_at TIMESTAMP, high DOUBLE, low DOUBLE, open DOUBLE, reason STRING, day DATE) "
+        "USING parquet PARTITIONED BY (day)"
+    )
+    insert_rows(
+        spark, flagged.withColumn("day", timekeys.utc_date("time")), table,
+        [*flagged.columns, "day"], ["day"], ["coin", "currency", "time"],
+    )
+    return spark.table(table).select(*flagged.columns)
 
 
 def misfiled_bars(spark: SparkSession, root: str) -> DataFrame:
