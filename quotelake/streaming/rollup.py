@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotelake.functions.timekeys import MICROS_PER_HOUR, MICROS_PER_MINUTE, hour_floor
 from quotelake.operators.rollup import HOURLY_COLUMNS
+from quotelake.sources.workspace import session_conf
 
 #: Default lateness allowance: an hour is closed 70 minutes after its end.
 DEFAULT_DELAY_MINUTES = 70
@@ -65,8 +66,14 @@ def start_hourly_rollup(
     delay_minutes: int = DEFAULT_DELAY_MINUTES,
     every: str | None = None,
     seen_watermark: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start the streaming rollup, appending closed hours as Parquet to ``out_path``."""
+    """Start the streaming rollup, appending closed hours as Parquet to ``out_path``.
+
+    ``state_partitions`` sets how many partitions hold the window state when the
+    query first starts (later restarts keep what the checkpoint recorded); each
+    one commits its state every micro-batch, so size it to the stream's volume.
+    """
     hourly = hourly_rollup_stream(lake_stream, delay_minutes, seen_watermark)
     writer = (
         hourly.writeStream.format("parquet")
@@ -74,7 +81,9 @@ def start_hourly_rollup(
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.start(out_path)
+    settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+    with session_conf(spark, settings):
+        return writer.start(out_path)
 
 
 def dropped_as_late(query: StreamingQuery) -> int:
