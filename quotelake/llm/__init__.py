@@ -1 +1,11 @@
-"""Preparing text corpora for language-model training: scoring, deduplication, cleaning, tokens."""
+"""Preparing text corpora for language-model training: scoring, deduplication, cleaning, tokens.
+
+Functions of this package that run on executors are sent there by value, so
+the package need not be installed on them.
+"""
+
+import sys
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
