@@ -29,6 +29,8 @@ from quotelake.llm.common import read_table, stored
 BLOCKS = ((0, 21), (21, 21), (42, 22))
 #: Shingles hashed at a time, which bounds the memory a very long text takes.
 CHUNK = 1 << 16
+#: Members up to which the fingerprints under one key are compared with each other.
+FEW = 32
 
 
 def simhash(text: str | None, words: int = 3) -> int:
@@ -75,7 +77,7 @@ def ball_keys(fingerprints: DataFrame) -> DataFrame:
             F.lit(_signed(number << first))
         )
         flips = [0] + [1 << b for b in range(64) if not left_out >> b & 1]
-        parts.append(F.transform(F.array(*[F.lit(_signed(f)) for f in flips]), lambda f, r=rest: r.bitwiseXOR(f)))
+        parts.append(F.array(*(rest.bitwiseXOR(F.lit(_signed(f))) for f in flips)))
     return fingerprints.select("fp", F.explode(F.concat(*parts)).alias("key")).select("key", "fp")
 
 
@@ -101,7 +103,8 @@ def near_links(fingerprints: DataFrame, bits: int = 3) -> DataFrame:
     """Links ``a, b`` between distinct fingerprints that differ in ``bits`` bits or fewer.
 
     ``bits`` is 3 at most, the distance that the keys find without fail. Of the
-    links among fingerprints sharing a key, enough are kept to connect them.
+    links among more than ``FEW`` fingerprints sharing a key, enough are kept to
+    connect them.
     """
     if not 0 <= bits <= 3:
         raise ValueError("the keys find distances from 0 to 3")
@@ -112,11 +115,17 @@ def near_links(fingerprints: DataFrame, bits: int = 3) -> DataFrame:
         def links(key: np.ndarray, fp: np.ndarray) -> pa.RecordBatch:
             starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
             sizes = np.diff(np.r_[starts, len(key)])
-            two = starts[sizes == 2]
-            two = two[_distance(fp[two], fp[two + 1]) <= bits] if len(two) else two
-            more = [x for s, n in zip(starts[sizes > 2], sizes[sizes > 2], strict=True) for x in spanning_links(fp[s : s + n], bits)]
-            extra = np.array(more, np.int64).reshape(-1, 2)
-            pairs = np.unique(np.sort(np.vstack([np.stack([fp[two], fp[two + 1]], 1), extra]), 1), axis=0)
+            # Groups of a few members are compared all at once, at each distance in the sorted rows.
+            few, found = np.repeat(sizes <= FEW, sizes), []
+            for apart in range(1, FEW):
+                at = np.flatnonzero((key[apart:] == key[:-apart]) & few[apart:])
+                if not len(at):
+                    break
+                at = at[_distance(fp[at], fp[at + apart]) <= bits]
+                found.append(np.stack([fp[at], fp[at + apart]], 1))
+            for start, size in zip(starts[sizes > FEW], sizes[sizes > FEW], strict=True):
+                found.append(np.array(spanning_links(fp[start : start + size], bits), np.int64).reshape(-1, 2))
+            pairs = np.unique(np.sort(np.vstack([np.empty((0, 2), np.int64), *found]), 1), axis=0)
             return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
 
         for batch in batches:
