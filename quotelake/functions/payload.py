@@ -1,8 +1,8 @@
 """Decoding of quote-service answers and the acceptance rule, as Columns.
 
-A body is parsed once with ``from_json`` against :data:`quotelake.schemas.PAYLOAD`
-(JVM side, only the kept bar fields are materialised). Acceptance and the
-rejection reason are plain ``CASE`` expressions over the parsed struct.
+A body is parsed once as JSON of any shape, and the kept fields are read from it
+one by one, so a field of an unexpected type is null and spoils nothing else.
+Acceptance and the rejection reason are plain ``CASE`` expressions over the result.
 """
 
 from __future__ import annotations
@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.schemas import CORRUPT_FIELD, PAYLOAD
-
 #: Status text of a good answer; compared exactly, with case.
 SUCCESS = "Success"
 
@@ -24,36 +22,39 @@ NO_BARS = "no_bars"
 #: JSON white space, which may surround a body.
 JSON_BLANKS = " \t\n\r"
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
+#: Fields kept of each element of the bar array.
+BAR_FIELDS = {"time": "bigint", "high": "double", "low": "double", "open": "double"}
 
 
 def parse_body(body: Column | str = "body") -> Column:
-    """Parse a response body into the payload struct; null when it cannot be read."""
+    """Struct ``valid, Response, Data.Data`` of a response body.
+
+    ``valid`` tells whether the body, but for white space around it, is one
+    complete JSON object. ``Response`` is null unless it is text.
+    """
     b = F.col(body) if isinstance(body, str) else body
-    return F.from_json(b, PAYLOAD, _JSON_OPTIONS)
+    # In brackets, anything after the first value is a further element or an error.
+    parsed = F.try_parse_json(F.concat(F.lit("["), b, F.lit("]")))
+    more = F.try_variant_get(parsed, "$[1]", "variant").isNotNull()
+    valid = parsed.isNotNull() & ~more & F.btrim(b, F.lit(JSON_BLANKS)).startswith("{")
+    answer = F.try_variant_get(parsed, "$[0].Response", "variant")
+    text = F.when(F.schema_of_variant(answer) == "STRING", F.try_variant_get(answer, "$", "string"))
+    found = F.transform(
+        F.try_variant_get(parsed, "$[0].Data.Data", "array<variant>"),
+        lambda bar: F.struct(*(F.try_variant_get(bar, f"$.{name}", kind).alias(name) for name, kind in BAR_FIELDS.items())),
+    )
+    return F.struct(
+        F.coalesce(valid, F.lit(False)).alias("valid"), text.alias("Response"), F.struct(found.alias("Data")).alias("Data")
+    )
 
 
 def with_payload(responses: DataFrame, body: str = "body", alias: str = "p") -> DataFrame:
-    """Add the parsed payload struct ``alias`` and the flag ``parsed``.
-
-    ``parsed`` is true only when the body, without surrounding white space, is
-    one complete JSON object: the reader accepted it and it is delimited by
-    braces (this rejects HTML, truncated text and trailing junk).
-    """
-    b = F.col(body)
-    trimmed = F.btrim(b, F.lit(JSON_BLANKS))
-    parsed = (
-        b.isNotNull()
-        & trimmed.startswith("{")
-        & trimmed.endswith("}")
-        & F.col(alias).isNotNull()
-        & F.col(f"{alias}.{CORRUPT_FIELD}").isNull()
-    )
+    """Add the parsed payload struct ``alias`` and the flag ``parsed``, true for one complete JSON object."""
     # The struct comes out of a one-element generator so that it is computed once
-    # per row: a filter on the flags below is then not rewritten into repeated
-    # ``from_json`` calls when the optimizer pushes it towards the scan.
-    once = responses.select("*", F.inline(F.array(F.struct(parse_body(b).alias(alias)))))
-    return once.withColumn("parsed", F.coalesce(parsed, F.lit(False)))
+    # per row: a filter on the flags is then not rewritten into repeated parsing
+    # when the optimizer pushes it towards the scan.
+    once = responses.select("*", F.inline(F.array(F.struct(parse_body(body).alias(alias)))))
+    return once.withColumn("parsed", F.col(f"{alias}.valid"))
 
 
 def status(alias: str = "p") -> Column:

@@ -18,8 +18,9 @@ MICROS_PER_MINUTE = 60 * 1_000_000
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
-#: The one accepted run-time text form: ``YYYY-MM-DD HH:MM`` in ASCII digits.
-RUN_TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2})$"
+_RUN_TIME = r"([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2})"
+#: The one accepted run-time text form: ``YYYY-MM-DD HH:MM`` in ASCII digits, with nothing after it.
+RUN_TIME_PATTERN = rf"^{_RUN_TIME}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -71,19 +72,13 @@ def folder_hour_start(dt: Column | str, hr: Column | str) -> Column:
     )
 
 
-def _utc_wall(ts: Column | str) -> Column:
-    # Shift the instant so that rendering in the session zone shows UTC wall time.
-    return F.to_utc_timestamp(_col(ts), F.current_timezone())
-
-
 def slot_keys(slot: Column | str) -> dict[str, Column]:
     """Folder keys of a run slot: ``YYYY-MM-DD``, ``HH`` and ``YYYY-MM-DD-HH-mm``."""
-    wall = _utc_wall(slot)
-    return {
-        "date_folder": F.date_format(wall, "yyyy-MM-dd"),
-        "hour_folder": F.date_format(wall, "HH"),
-        "minute_stamp": F.date_format(wall, "yyyy-MM-dd-HH-mm"),
-    }
+    day = utc_date(slot).cast("string")
+    hour = F.lpad(utc_hour(slot).cast("string"), 2, "0")
+    minute_of_hour = F.pmod(F.unix_micros(_col(slot)), F.lit(MICROS_PER_HOUR)) / F.lit(MICROS_PER_MINUTE)
+    minute = F.lpad(minute_of_hour.cast("int").cast("string"), 2, "0")
+    return {"date_folder": day, "hour_folder": hour, "minute_stamp": F.concat_ws("-", day, hour, minute)}
 
 
 def parse_run_time(text: Column | str) -> Column:
@@ -110,7 +105,7 @@ def previous_hour(run_at: Column | str) -> Column:
 
 def parse_run_time_text(text: str | None) -> _dt.datetime | None:
     """Python twin of :func:`parse_run_time` for a single parameter: UTC datetime or None."""
-    if text is None or re.fullmatch(RUN_TIME_PATTERN[1:-1], text, flags=re.ASCII) is None:
+    if text is None or re.fullmatch(_RUN_TIME, text, flags=re.ASCII) is None:
         return None
     try:
         return _dt.datetime.strptime(text, "%Y-%m-%d %H:%M").replace(tzinfo=_dt.timezone.utc)

@@ -35,7 +35,13 @@ def pair_list_check(pairs: DataFrame) -> DataFrame:
     swept = (
         df.withColumn("_end", end)
         .withColumn("_prev_end", before)
-        .withColumn("_next_start", F.lead("added_at").over(w))
+        # A listing that ends as it starts covers nothing, so it is nobody's neighbour.
+        .withColumn(
+            "_next_start",
+            F.min(F.when(F.col("_end") > F.col("added_at"), F.col("added_at"))).over(
+                w.rowsBetween(1, Window.unboundedFollowing)
+            ),
+        )
     )
     non_empty = F.col("_end") > F.col("added_at")
     dup = non_empty & (

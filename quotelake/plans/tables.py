@@ -9,6 +9,8 @@ when omitted, the run that processes the lake's busiest hour is used.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,60 +94,61 @@ def hour_chunks(first: _dt.datetime, last: _dt.datetime, hours: int) -> list[tup
     return out
 
 
-#: Lake rows one backfill chunk aims at; chunks are whole hours.
-ROWS_PER_CHUNK = 200_000_000
+#: Hours of lake data that a backfill loads in one job, and repeats after a stop.
+BACKFILL_HOURS = 7 * 24
 
 
-def chunk_hours_for(lake_rows: DataFrame, first: _dt.datetime, last: _dt.datetime,
-                    rows_per_chunk: int = ROWS_PER_CHUNK) -> int:
-    """Hours per backfill chunk so that a chunk holds about ``rows_per_chunk`` lake rows.
+def run_resumable(
+    spark: SparkSession, table: str, first: _dt.datetime, last: _dt.datetime, run_id: str | None,
+    load: Callable[[_dt.datetime, _dt.datetime], None], chunk_hours: int = BACKFILL_HOURS,
+) -> None:
+    """Call ``load`` for consecutive ranges of the hours ``first`` to ``last`` (inclusive).
 
-    Counting the range reads only the ``time`` column with a pushed-down
-    filter. Each chunk is one restartable unit of work.
+    Finished ranges are recorded under ``run_id`` in a progress table next to
+    ``table``. A run started again with the same id leaves them out; any other
+    run works through all its hours, so it picks up rows that came late.
     """
-    n = lake_rows.where(
-        (F.col("time") >= F.lit(first)) & (F.col("time") < F.lit(last + _ONE_HOUR))
-    ).count()
-    hours = int((last + _ONE_HOUR - first) / _ONE_HOUR)
-    if n == 0:
-        return max(hours, 1)
-    return max(1, min(hours, int(hours * rows_per_chunk / n)))
-
-
-def _progress_table(table: str) -> str:
-    return f"{table}_progress"
-
-
-def finished_until(spark: SparkSession, table: str) -> _dt.datetime | None:
-    """End of the last range a backfill into ``table`` finished, from its progress table."""
-    progress = _progress_table(table)
-    if not spark.catalog.tableExists(progress):
-        return None
-    row = spark.table(progress).agg(F.max("until").alias("u")).first()
-    return None if row is None or row["u"] is None else row["u"].replace(tzinfo=_dt.timezone.utc)
+    run_id = run_id or uuid.uuid4().hex
+    progress = f"{table}_progress"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {progress} (run_id STRING, start BIGINT, until BIGINT) USING parquet")
+    # Seconds since 1970, which mean the same in every time zone; one row per range of this run.
+    done = {(r["start"], r["until"]) for r in spark.table(progress).where(F.col("run_id") == run_id).collect()}
+    for start, end in hour_chunks(first, last, chunk_hours):
+        key = (int(start.timestamp()), int(end.timestamp()))
+        if key not in done:
+            load(start, end)
+            spark.createDataFrame([(run_id, *key)], "run_id string, start bigint, until bigint").write.insertInto(progress)
 
 
 def backfill_minute_table(
     spark: SparkSession, lake_rows: DataFrame, table: str, first: _dt.datetime, last: _dt.datetime,
-    chunk_hours: int | None = None,
+    run_id: str | None = None, chunk_hours: int = BACKFILL_HOURS,
 ) -> None:
     """Load the hours ``first`` to ``last`` (inclusive) of the lake into the minute table.
 
-    Works through ranges of ``chunk_hours`` hours (by default sized from the row
-    count, see :func:`chunk_hours_for`), one job each, and records the end of
-    each finished range in a progress table; a restarted backfill skips the
-    ranges already done. Keys already stored keep their row.
+    Keys already stored keep their row. See :func:`run_resumable` for restarts.
     """
-    chunk_hours = chunk_hours or chunk_hours_for(lake_rows, first, last)
-    warehouse.create_minute_table(spark, table)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {_progress_table(table)} (until TIMESTAMP) USING parquet")
-    done = finished_until(spark, table)
-    for start, end in hour_chunks(first, last, chunk_hours):
-        if done is not None and end <= done:
-            continue
+
+    def load(start: _dt.datetime, end: _dt.datetime) -> None:
         rows = lake_rows.where((F.col("time") >= F.lit(start)) & (F.col("time") < F.lit(end)))
         warehouse.load_minute_rows(spark, versions.latest_version(rows), table)
-        spark.createDataFrame([(end,)], "until timestamp").write.insertInto(_progress_table(table))
+
+    warehouse.create_minute_table(spark, table)
+    run_resumable(spark, table, first, last, run_id, load, chunk_hours)
+
+
+def backfill_hourly_table(
+    spark: SparkSession, lake_rows: DataFrame, table: str, first: _dt.datetime, last: _dt.datetime,
+    run_id: str | None = None, chunk_hours: int = BACKFILL_HOURS,
+) -> None:
+    """Append the hourly means of the hours ``first`` to ``last`` (inclusive), skipping stored keys."""
+
+    def load(start: _dt.datetime, end: _dt.datetime) -> None:
+        rows = lake_rows.where((F.col("time") >= F.lit(start)) & (F.col("time") < F.lit(end)))
+        warehouse.append_hourly(spark, rollup.hourly_rollup(versions.latest_version(rows)), table)
+
+    warehouse.create_hourly_table(spark, table)
+    run_resumable(spark, table, first, last, run_id, load, chunk_hours)
 
 
 def _lake_hour_span(lake_rows: DataFrame) -> tuple[_dt.datetime, _dt.datetime]:
@@ -230,14 +233,7 @@ def hourly_rollup_backfill(
         lo, hi = _lake_hour_span(stored)
         first_hour, last_hour = first_hour or lo, last_hour or hi
     table = f"{run_database(spark, 'hourly_rollup_backfill')}.hourly"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {_progress_table(table)} (until TIMESTAMP) USING parquet")
-    done = finished_until(spark, table)
-    for start, end in hour_chunks(first_hour, last_hour, chunk_hours_for(stored, first_hour, last_hour)):
-        if done is not None and end <= done:
-            continue
-        rows = stored.where((F.col("time") >= F.lit(start)) & (F.col("time") < F.lit(end)))
-        warehouse.append_hourly(spark, rollup.hourly_rollup(versions.latest_version(rows)), table)
-        spark.createDataFrame([(end,)], "until timestamp").write.insertInto(_progress_table(table))
+    backfill_hourly_table(spark, stored, table, first_hour, last_hour)
     return warehouse.read_hourly(spark, table)
 
 

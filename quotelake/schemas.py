@@ -87,25 +87,6 @@ RUN_REQUESTS = _struct(
     ("requested_at", T.TimestampType()),
 )
 
-#: One element of the quote service's bar array. Only the kept fields are
-#: declared, so the JSON reader skips volumes, close and conversion details.
-PAYLOAD_BAR = _struct(
-    ("time", T.LongType()),
-    ("high", T.DoubleType()),
-    ("low", T.DoubleType()),
-    ("open", T.DoubleType()),
-)
-
-#: Name of the field that receives the text of a body the JSON reader rejects.
-CORRUPT_FIELD = "_corrupt_record"
-
-#: The quote service's answer: a status and a nested bar array.
-PAYLOAD = _struct(
-    ("Response", T.StringType()),
-    ("Data", _struct(("Data", T.ArrayType(PAYLOAD_BAR, True)))),
-    (CORRUPT_FIELD, T.StringType()),
-)
-
 #: What the quarantine of rejected responses holds.
 QUARANTINE = _struct(
     ("response_id", T.LongType()),
