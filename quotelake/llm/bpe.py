@@ -41,6 +41,8 @@ SEPARATORS = "\x1c\x1d\x1e\x1f"
 END = b"\xff"
 #: Characters looked up together, and the longest word compiled, in bytes.
 BLOCK_CHARS, LONGEST = 2_000_000, 64
+#: Symbols up to which a word is merged without a heap.
+SHORT = 100
 
 
 def byte_letters() -> list[str]:
@@ -94,6 +96,8 @@ class Vocabulary:
             return [self.special[word]]
         parts = [self.letters[b] for b in word.encode("utf-8", "surrogatepass")]
         parts[-1] += WORD_END
+        if len(parts) <= SHORT:
+            return self._merge_short(parts)
         after, before = [*range(1, len(parts)), -1], [*range(-1, len(parts) - 1)]
         heap = [(r, i, p) for i, p in enumerate(zip(parts, parts[1:], strict=False)) if (r := self.ranks.get(p)) is not None]
         heapq.heapify(heap)
@@ -110,6 +114,20 @@ class Vocabulary:
                     heapq.heappush(heap, (r, a, (parts[a], parts[b])))
         return [self.tokens[p] for p in parts if p]
 
+    def _merge_short(self, parts: list[str]) -> list[int]:
+        """The same for a few parts, where looking through all ranks is faster than a heap."""
+        rank, none = self.ranks.get, len(self.ranks)
+        ranks = [rank(p, none) for p in zip(parts, parts[1:], strict=False)]
+        while ranks and (least := min(ranks)) < none:
+            i = ranks.index(least)
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            del ranks[i]
+            if i < len(ranks):
+                ranks[i] = rank((parts[i], parts[i + 1]), none)
+            if i:
+                ranks[i - 1] = rank((parts[i - 1], parts[i]), none)
+        return [self.tokens[p] for p in parts]
+
 
 def split_chunks(text: str) -> list[str]:
     if any(c in text for c in SEPARATORS):
