@@ -41,8 +41,11 @@ SEPARATORS = "\x1c\x1d\x1e\x1f"
 END = b"\xff"
 #: Characters looked up together, and the longest word compiled, in bytes.
 BLOCK_CHARS, LONGEST = 2_000_000, 64
-#: Symbols up to which a word is merged without a heap.
-SHORT = 100
+#: Longest words, in bytes, of the tables in which words are merged side by side, and rows of a table.
+WIDTHS, SIDE_BY_SIDE = (8, 12, 16, 24, 40, 100), 20_000
+SHORT = WIDTHS[-1]
+#: Stands for the rank of a pair that is never merged.
+NO_RANK = 2**31 - 1
 
 
 def byte_letters() -> list[str]:
@@ -80,6 +83,8 @@ class Vocabulary:
 
     def words(self, chunk: str) -> list[str]:
         """Words of a piece of text without white space; special tokens stay as they are."""
+        if chunk.isascii() and chunk.isalpha():
+            return [chunk.lower()]
         out = []
         for part in self.markers.split(chunk) if self.special and "<" in chunk else [chunk]:
             if part in self.special:
@@ -96,8 +101,6 @@ class Vocabulary:
             return [self.special[word]]
         parts = [self.letters[b] for b in word.encode("utf-8", "surrogatepass")]
         parts[-1] += WORD_END
-        if len(parts) <= SHORT:
-            return self._merge_short(parts)
         after, before = [*range(1, len(parts)), -1], [*range(-1, len(parts) - 1)]
         heap = [(r, i, p) for i, p in enumerate(zip(parts, parts[1:], strict=False)) if (r := self.ranks.get(p)) is not None]
         heapq.heapify(heap)
@@ -114,19 +117,75 @@ class Vocabulary:
                     heapq.heappush(heap, (r, a, (parts[a], parts[b])))
         return [self.tokens[p] for p in parts if p]
 
-    def _merge_short(self, parts: list[str]) -> list[int]:
-        """The same for a few parts, where looking through all ranks is faster than a heap."""
-        rank, none = self.ranks.get, len(self.ranks)
-        ranks = [rank(p, none) for p in zip(parts, parts[1:], strict=False)]
-        while ranks and (least := min(ranks)) < none:
-            i = ranks.index(least)
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
-            del ranks[i]
-            if i < len(ranks):
-                ranks[i] = rank((parts[i], parts[i + 1]), none)
-            if i:
-                ranks[i - 1] = rank((parts[i - 1], parts[i]), none)
-        return [self.tokens[p] for p in parts]
+    @cached_property
+    def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each mergeable pair as one number, sorted, with its rank and the token it becomes; a pair no text has ends them."""
+        found = sorted(
+            (self.tokens[a] << 32 | self.tokens[b], rank, self.tokens[a + b]) for (a, b), rank in self.ranks.items()
+        )
+        pairs, ranks, joined = np.array([*found, (2**62, NO_RANK, 0)], np.int64).T.copy()
+        return pairs, ranks.astype(np.int32), joined
+
+    @cached_property
+    def bytes(self) -> np.ndarray:
+        """Token of each byte inside a word, and of each byte at its end."""
+        return np.array([[self.tokens[c + end] for c in self.letters] for end in ("", WORD_END)], np.int64)
+
+    def look_up(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank of each pair of tokens, and its place in ``pairs``; a negative token has no pair."""
+        pairs, ranks, _ = self.pairs
+        wanted = left << 32 | right
+        at = np.searchsorted(pairs, wanted)
+        at[at == len(pairs)] = 0
+        return np.where((pairs[at] == wanted) & (left >= 0) & (right >= 0), ranks[at], NO_RANK), at
+
+    def merge_all(self, words: list[str]) -> list[bytes]:
+        """Token ids of many words as 32-bit numbers, as :meth:`merge` gives them.
+
+        Words of similar length are merged side by side, one pair of each at a time.
+        """
+        out: list[bytes] = [b""] * len(words)
+        coded = [w.encode("utf-8", "surrogatepass") for w in words]
+        lengths = np.array([0 if w in self.special else len(c) for w, c in zip(words, coded, strict=True)], np.int64)
+        for i in np.flatnonzero((lengths == 0) | (lengths > SHORT)).tolist():
+            out[i] = np.array(self.merge(words[i]), np.int32).tobytes()
+        for shortest, longest in zip((0, *WIDTHS), WIDTHS, strict=False):
+            chosen = np.flatnonzero((lengths > shortest) & (lengths <= longest))
+            for at in range(0, len(chosen), SIDE_BY_SIDE):
+                some = chosen[at : at + SIDE_BY_SIDE]
+                symbols = self._merge_table([coded[i] for i in some], lengths[some], longest)
+                kept = symbols >= 0
+                ids = symbols[kept].astype(np.int32).tobytes()
+                ends = (4 * np.cumsum(kept.sum(1))).tolist()
+                for i, start, end in zip(some.tolist(), [0, *ends], ends, strict=False):
+                    out[i] = ids[start:end]
+        return out
+
+    def _merge_table(self, coded: list[bytes], lengths: np.ndarray, width: int) -> np.ndarray:
+        """One row of tokens per word; places that were merged into an earlier one, or lie past the end, are -1."""
+        n, places = len(coded), np.arange(width + 2)
+        # An empty place on either side spares the ends of words a case of their own.
+        symbols = np.full((n, width + 2), -1, np.int64)
+        inside = (places > 0) & (places <= lengths[:, None])
+        symbols[inside] = self.bytes[0][np.frombuffer(b"".join(coded), np.uint8)]
+        symbols[np.arange(n), lengths] = self.bytes[1][[c[-1] for c in coded]]
+        before, after = np.tile(places - 1, (n, 1)), np.tile(places + 1, (n, 1))
+        ranks = np.full((n, width + 2), NO_RANK, np.int32)
+        found = np.full((n, width + 2), 0, np.int64)
+        ranks[:, :-1], found[:, :-1] = self.look_up(symbols[:, :-1], symbols[:, 1:])
+        row = np.arange(n)
+        while len(row):
+            i = ranks[row].argmin(1)
+            going = ranks[row, i] < NO_RANK
+            row, i = row[going], i[going]
+            j = after[row, i]
+            symbols[row, i], symbols[row, j] = self.pairs[2][found[row, i]], -1
+            ranks[row, j] = NO_RANK
+            k, h = after[row, j], before[row, i]
+            after[row, i], before[row, k] = k, i
+            ranks[row, i], found[row, i] = self.look_up(symbols[row, i], symbols[row, k])
+            ranks[row, h], found[row, h] = self.look_up(symbols[row, h], symbols[row, i])
+        return symbols
 
 
 def split_chunks(text: str) -> list[str]:
@@ -186,6 +245,10 @@ class Lexicon:
             numbers[a:b] for a, b in zip(ends, ends[1:], strict=False)
         )
 
+    @cached_property
+    def coded_ids(self) -> bytes:
+        return self.ids.astype(np.int32).tobytes()
+
     def find(self, words: list[str]) -> list[bytes | None]:
         """Token ids of each word as 32-bit numbers, or None for a word that is not in it."""
         coded = [w.encode("utf-8", "surrogatepass") + END for w in words]
@@ -204,11 +267,12 @@ class Lexicon:
             place[at] += np.where(hit, self.outputs[arc], 0)
         if not len(self.keys):
             state[:] = -1
-        ids = self.ids.astype(np.int32) if len(words) > 1000 else self.ids
-        return [
-            None if s < 0 else ids[self.starts[p] : self.starts[p + 1]].astype(np.int32).tobytes()
-            for s, p in zip(state.tolist(), place.tolist(), strict=True)
-        ]
+        hit = np.flatnonzero(state >= 0)
+        starts, ends = self.starts[place[hit]], self.starts[place[hit] + 1]
+        out: list[bytes | None] = [None] * len(words)
+        for i, start, end in zip(hit.tolist(), (4 * starts).tolist(), (4 * ends).tolist(), strict=True):
+            out[i] = self.coded_ids[start:end]
+        return out
 
 
 class Encoder:
@@ -226,11 +290,10 @@ class Encoder:
         split = {c: self.vocabulary.words(c) for c in chunks}
         words = list({w for found in split.values() for w in found})
         ids = dict(zip(words, self.lexicon.find(words), strict=True))
-        for word, found in ids.items():
-            if found is None:
-                ids[word] = np.array(self.vocabulary.merge(word), np.int32).tobytes()
+        unseen = [word for word, found in ids.items() if found is None]
+        ids.update(zip(unseen, self.vocabulary.merge_all(unseen), strict=True))
         for chunk, found in split.items():
-            self.known[chunk] = b"".join([ids[w] for w in found])
+            self.known[chunk] = ids[found[0]] if len(found) == 1 else b"".join([ids[w] for w in found])
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Token ids of each text as 32-bit numbers."""
@@ -275,7 +338,7 @@ def frequent_words(docs: DataFrame, vocabulary: Vocabulary, most: int) -> dict[s
 
     @F.arrow_udf("array<int>")
     def merged(words: pa.Array) -> pa.Array:
-        return pa.array([vocabulary.merge(w) for w in words.to_pylist()], pa.list_(pa.int32()))
+        return pa.array([np.frombuffer(ids, np.int32) for ids in vocabulary.merge_all(words.to_pylist())], pa.list_(pa.int32()))
 
     top = counts.orderBy(F.desc("n"), "word").limit(most).select("word").repartition("word")
     return {r["word"]: r["ids"] for r in top.select("word", merged("word").alias("ids")).collect()}
@@ -299,7 +362,8 @@ def encoded(docs: DataFrame, vocabulary: Vocabulary, lexicon_words: int = 100_00
         offsets = np.cumsum([0, *(len(f) // 4 for f in found)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), np.int32)))
 
-    return docs.withColumn("tokens", encode("text"))
+    # Spark would encode anew for every use of the tokens if it could repeat the call at will.
+    return docs.withColumn("tokens", encode.asNondeterministic()("text"))
 
 
 def decoded(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
