@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions import payload
@@ -25,15 +25,19 @@ def _whole_units(micros, unit: int):
     return ((micros - F.pmod(micros, F.lit(unit))) / F.lit(unit)).cast("long")
 
 
-def bar_quality_check(lake: DataFrame) -> DataFrame:
-    """Landed bars whose prices cannot be right, with the first failing reason."""
+def price_fault() -> Column:
+    """The first price check that a bar fails, or null."""
     h, l, o = F.col("high"), F.col("low"), F.col("open")
-    reason = (
+    return (
         F.when(h.isNull() | l.isNull() | o.isNull(), F.lit(NULL_PRICE))
         .when((h <= 0) | (l <= 0) | (o <= 0), F.lit(NONPOSITIVE_PRICE))
         .when(h < l, F.lit(HIGH_BELOW_LOW))
     )
-    flagged = lake.withColumn("reason", reason).where(F.col("reason").isNotNull())
+
+
+def bar_quality_check(lake: DataFrame) -> DataFrame:
+    """Landed bars whose prices cannot be right, with the first failing reason."""
+    flagged = lake.withColumn("reason", price_fault()).where(F.col("reason").isNotNull())
     return flagged.select("time", "coin", "currency", "fetched_at", "high", "low", "open", "reason")
 
 

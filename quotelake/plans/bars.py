@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions import timekeys
-from quotelake.operators import checks, gaps, reports, rollup, versions
+from quotelake.operators import checks, gaps, prices, reports, rollup, versions
 from quotelake.plans import params
 from quotelake.schemas import MINUTE_BAR
 from quotelake.sources import tables
@@ -101,6 +101,18 @@ def bar_quality_check(spark: SparkSession, root: str) -> DataFrame:
     return spark.table(table).select(*flagged.columns)
 
 
+def price_candles(spark: SparkSession, root: str, minutes: int = 60) -> DataFrame:
+    """Opening, highest and lowest price per pair and candle."""
+    return prices.price_candles(tables.lake_bars(spark, root), minutes)
+
+
+def stale_pairs(
+    spark: SparkSession, root: str, instants: list[_dt.datetime] | None = None, minutes: int = 1
+) -> DataFrame:
+    """Listed pairs without a recent bar, at the given instants or every full hour of the lake."""
+    return prices.stale_pairs(tables.pairs(spark, root), tables.lake_bars(spark, root), instants, minutes)
+
+
 def misfiled_bars(spark: SparkSession, root: str) -> DataFrame:
     """Lake rows filed under another folder than their bar time."""
     return checks.misfiled_bars(tables.lake_bars(spark, root))
@@ -221,6 +233,28 @@ FROM lake_bars
 WHERE high IS NULL OR low IS NULL OR open IS NULL OR high <= 0 OR low <= 0 OR open <= 0 OR high < low
 """
 
+#: Hourly candles of the latest versions of all bars with sound prices.
+HOURLY_CANDLES_SQL = """
+SELECT date_trunc('hour', time) AS time, coin, currency, arg_min(open, time) AS open, max(high) AS high,
+  min(low) AS low, count(*) AS n_bars
+FROM (SELECT *, row_number() OVER (PARTITION BY coin, currency, time
+        ORDER BY fetched_at DESC, high DESC, low DESC, open DESC) AS rn
+      FROM lake_bars WHERE high > 0 AND low > 0 AND open > 0 AND high >= low)
+WHERE rn = 1 GROUP BY date_trunc('hour', time), coin, currency
+"""
+
+#: Pairs listed at a full hour whose latest bar known by then is over a minute old.
+STALE_PAIRS_SQL = """
+WITH b AS (SELECT date_trunc('hour', min(time)) + INTERVAL 1 HOUR AS lo, date_trunc('hour', max(time)) AS hi FROM lake_bars),
+a AS (SELECT unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS as_of FROM b),
+l AS (SELECT DISTINCT a.as_of, p.coin, p.currency FROM a JOIN pairs p
+      ON p.added_at <= a.as_of AND (p.removed_at IS NULL OR p.removed_at > a.as_of)),
+t AS (SELECT l.as_of, l.coin, l.currency, max(r.time) AS last_time FROM l LEFT JOIN lake_bars r
+      ON r.coin = l.coin AND r.currency = l.currency AND r.fetched_at <= l.as_of GROUP BY l.as_of, l.coin, l.currency)
+SELECT *, CAST(floor((epoch_us(as_of) - epoch_us(last_time)) / 60000000) AS BIGINT) AS minutes_old
+FROM t WHERE last_time IS NULL OR last_time < as_of - INTERVAL 1 MINUTE
+"""
+
 #: Rows filed under another folder than their bar time.
 MISFILED_SQL = """
 SELECT time, coin, currency, slot, dt, hr,

@@ -6,7 +6,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelake.operators import reports, runs
+from quotelake.operators import prices, reports, runs
 from quotelake.operators.pairs import pair_list_check as _pair_list_check
 from quotelake.sources import tables
 
@@ -33,6 +33,11 @@ def daily_max_price(spark: SparkSession, root: str, start: DateLike = None, end:
     return reports.daily_max_price(tables.hourly_history(spark, root), start, end)
 
 
+def price_changes(spark: SparkSession, root: str, hours: int = 24) -> DataFrame:
+    """Each pair's price change over the last ``hours`` hours at every stored hour."""
+    return prices.price_changes(tables.hourly_history(spark, root), hours)
+
+
 def hourly_price_series(spark: SparkSession, root: str, start: DateLike = None, end: DateLike = None) -> DataFrame:
     """Tile 4: hourly price of each pair over time, ordered by pair and time."""
     return reports.hourly_price_series(tables.hourly_history(spark, root), start, end)
@@ -180,3 +185,11 @@ SELECT DISTINCT a.pair_id, a.coin, a.currency, 'duplicate_listing' FROM t a JOIN
   ON a.tc = b.tc AND a.tq = b.tq AND a.pair_id <> b.pair_id
  AND a.added_at < b.e AND b.added_at < a.e AND a.added_at < a.e AND b.added_at < b.e
 """
+
+#: Price of every stored hour, that of a day earlier and the change.
+PRICE_CHANGES_SQL = """
+WITH p AS (SELECT time, coin, currency, avg(avg_open_price) AS price FROM hourly_history GROUP BY ALL)
+SELECT p.time, p.coin, p.currency, p.price, e.price AS earlier_price,
+  CASE WHEN e.price <> 0 THEN 100 * (p.price - e.price) / e.price END AS change_pct
+FROM p LEFT JOIN p e ON e.coin = p.coin AND e.currency = p.currency AND e.time = p.time - INTERVAL 24 HOUR
+"""

@@ -72,15 +72,51 @@ def minute_table_load(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.read_minute(spark, table)
 
 
+def load_hour(spark: SparkSession, lake_rows: DataFrame, table: str, run_time: str) -> None:
+    """One scheduled run of the minute-table job: add the previous hour's bars known by then to ``table``."""
+    _, rows = _hour_known_at(lake_rows, run_time)
+    warehouse.load_minute_rows(spark, versions.latest_version(rows), table)
+
+
+def append_hour(
+    spark: SparkSession, lake_rows: DataFrame, table: str, run_time: str, also_stored: DataFrame | None = None
+) -> None:
+    """One scheduled run of the rollup job: add the previous hour's means to ``table``, unless stored already."""
+    warehouse.append_hourly(spark, rollup_hour(lake_rows, run_time), table, also_stored=also_stored)
+
+
+def run_schedule(
+    spark: SparkSession, lake_rows: DataFrame, minute_table: str, hourly_table: str, also_stored: DataFrame | None = None
+) -> None:
+    """Store what both scheduled jobs would have, had they run after every hour of the lake.
+
+    Which run sees a bar depends on the bar alone: it belongs to the run of its
+    own hour and counts if it was fetched before that run. So all hours are
+    worked through at once, in one pass for each table.
+    """
+
+    def in_time(minute: int) -> DataFrame:
+        run_at = hour_floor("time") + F.expr(f"INTERVAL {60 + minute} MINUTE")
+        return versions.latest_version(lake_rows.where(F.col("fetched_at") < run_at))
+
+    warehouse.load_minute_rows(spark, in_time(MINUTE_LOAD_MINUTE), minute_table)
+    warehouse.append_hourly(spark, rollup.hourly_rollup(in_time(ROLLUP_MINUTE)), hourly_table, also_stored=also_stored)
+
+
+def hourly_schedule(spark: SparkSession, root: str) -> DataFrame:
+    """The hourly table after both scheduled jobs have run for every hour of the lake."""
+    stored, database = tables.hourly_history(spark, root), run_database(spark, "hourly_schedule")
+    run_schedule(spark, tables.lake_bars(spark, root), f"{database}.minute", f"{database}.hourly", also_stored=stored)
+    return stored.unionByName(warehouse.read_hourly(spark, f"{database}.hourly"))
+
+
 def minute_table_hourly_load(spark: SparkSession, root: str, run_time: str | None = None) -> DataFrame:
     """The scheduled minute-table job for one run time: add the previous hour's new keys."""
     stored = tables.lake_bars(spark, root)
     if run_time is None:
         run_time = params.run_time_text(params.busiest_hour(stored), MINUTE_LOAD_MINUTE)
     table = f"{run_database(spark, 'minute_table_hourly_load')}.minute"
-    warehouse.create_minute_table(spark, table)
-    _, rows = _hour_known_at(stored, run_time)
-    warehouse.load_minute_rows(spark, versions.latest_version(rows), table)
+    load_hour(spark, stored, table, run_time)
     return warehouse.read_minute(spark, table)
 
 
@@ -195,12 +231,9 @@ def hourly_rollup_run(spark: SparkSession, root: str, run_time: str | None = Non
     stored = tables.lake_bars(spark, root)
     if run_time is None:
         run_time = params.run_time_text(params.busiest_hour(stored), ROLLUP_MINUTE)
-    computed = rollup_hour(stored, run_time)
-    existing = tables.hourly_history(spark, root).select("time", "coin", "currency")
     table = f"{run_database(spark, 'hourly_rollup_run')}.hourly"
-    fresh = computed.join(existing, on=["time", "coin", "currency"], how="left_anti")
-    warehouse.append_hourly(spark, fresh, table)
-    return computed
+    append_hour(spark, stored, table, run_time, also_stored=tables.hourly_history(spark, root))
+    return rollup_hour(stored, run_time)
 
 
 def _hourly_copy(spark: SparkSession, root: str, label: str) -> str:
@@ -316,6 +349,19 @@ FROM (SELECT *, row_number() OVER (PARTITION BY coin, currency, time ORDER BY {_
       FROM lake_bars) WHERE rn = 1 GROUP BY ALL
 """
 
+#: The stored hourly rows plus, for other keys, means of the bars fetched within 70 minutes of their hour's start.
+HOURLY_AFTER_SCHEDULE_SQL = f"""
+SELECT time, coin, avg_high_price, avg_low_price, avg_open_price, currency FROM hourly_history
+UNION ALL
+SELECT f.* FROM (
+  SELECT date_trunc('hour', time) AS time, coin, avg(high) AS avg_high_price, avg(low) AS avg_low_price,
+    avg(open) AS avg_open_price, currency
+  FROM (SELECT *, row_number() OVER (PARTITION BY coin, currency, time ORDER BY {_VERSION_ORDER}) AS rn
+        FROM lake_bars WHERE fetched_at < date_trunc('hour', time) + INTERVAL 70 MINUTE) WHERE rn = 1 GROUP BY ALL) f
+WHERE NOT EXISTS (SELECT 1 FROM hourly_history s
+                  WHERE s.time = f.time AND s.coin = f.coin AND s.currency = f.currency)
+"""
+
 #: The stored hourly rows plus fresh rows of keys not stored.
 HOURLY_AFTER_APPEND_SQL = f"""
 SELECT time, coin, avg_high_price, avg_low_price, avg_open_price, currency FROM hourly_history

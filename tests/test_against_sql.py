@@ -39,6 +39,9 @@ CASES = [
     (bars.current_prices, bars.CURRENT_PRICES_SQL),
     (bars.lake_key_versions, bars.KEY_VERSIONS_SQL),
     (bars.bar_quality_check, bars.BAD_BARS_SQL),
+    (bars.price_candles, bars.HOURLY_CANDLES_SQL),
+    (bars.stale_pairs, bars.STALE_PAIRS_SQL),
+    (reports.price_changes, reports.PRICE_CHANGES_SQL),
     (bars.misfiled_bars, bars.MISFILED_SQL),
     (bars.lake_folder_stats, bars.FOLDER_STATS_SQL),
     (bars.missing_minutes, bars.MISSING_MINUTES_SQL),
