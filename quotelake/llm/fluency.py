@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm.common import Cache, read_table
+from quotelake.llm.common import Cache, read_table, stored
 
 #: Stands before the first word and after the last one.
 EDGE = b""
@@ -76,13 +76,11 @@ def score_fluency(docs: DataFrame) -> DataFrame:
     """
     pairs = word_pairs(docs)
     counts = pairs.groupBy("first", "second").agg(F.sum("n").alias("together"))
-    as_first = counts.groupBy(F.col("first").alias("_f")).agg(F.sum("together").alias("before"))
-    as_second = counts.groupBy(F.col("second").alias("_s")).agg(F.sum("together").alias("alone"))
-    total = as_second.agg(F.sum("alone")).first()[0] or 1
-    table = (
-        counts.join(as_first, F.col("first") == F.col("_f"))
-        .join(as_second, F.col("second") == F.col("_s"))
-        .select("first", "second", "together", "before", "alone")
+    # Every word begins as many pairs as it ends, as the edges count as words: one count serves both places.
+    words = stored(pairs.groupBy("first").agg(F.sum("n").alias("seen")))
+    total = words.agg(F.sum("seen")).first()[0] or 1
+    table = counts.join(words.select("first", F.col("seen").alias("before")), "first").join(
+        words.select(F.col("first").alias("second"), F.col("seen").alias("alone")), "second"
     )
     others = F.col("together") - F.col("n")
     value = F.when(others > 0, F.log(others / F.col("before"))).otherwise(F.log(BACKOFF * F.col("alone") / F.lit(total)))
