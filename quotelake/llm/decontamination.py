@@ -14,11 +14,12 @@ from __future__ import annotations
 
 import dataclasses
 import string
+from collections.abc import Callable
 from functools import cached_property, reduce
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.llm.common import read_table
@@ -127,6 +128,20 @@ def item_blocks(items: DataFrame, least_chars: int):
         yield [(i, t) for i, t in texts if len(t) >= least_chars]
 
 
+def searches(items: DataFrame, error_rate: float, least_chars: int) -> list[Callable[[str], Column]]:
+    """For each block of items, the function from a text column to the matches in it; at least one."""
+    kind = pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int32())]))
+
+    def search(finder: ItemFinder) -> Callable[[str], Column]:
+        @F.arrow_udf(MATCHES)
+        def found(texts: pa.Array) -> pa.Array:
+            return pa.array([finder.find(t) for t in texts.to_pylist()], kind)
+
+        return found
+
+    return [search(ItemFinder(block, error_rate)) for block in item_blocks(items, least_chars)] or [search(ItemFinder([], error_rate))]
+
+
 def benchmark_matches(
     docs: DataFrame, items: DataFrame, error_rate: float = 0.05, least_chars: int = 30
 ) -> DataFrame:
@@ -137,18 +152,12 @@ def benchmark_matches(
     digits say nothing about where a text comes from and are not searched for;
     null and empty texts match nothing.
     """
-    kind = pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int32())]))
-
-    def search(finder: ItemFinder) -> DataFrame:
-        @F.arrow_udf(MATCHES)
-        def found(texts: pa.Array) -> pa.Array:
-            return pa.array([finder.find(t) for t in texts.to_pylist()], kind)
 
+    def search(found: Callable[[str], Column]) -> DataFrame:
         matched = docs.withColumn("_match", F.explode(found("text")))
         return matched.withColumns({"item_id": F.col("_match.item_id"), "distance": F.col("_match.distance")}).drop("_match")
 
-    blocks = [search(ItemFinder(block, error_rate)) for block in item_blocks(items, least_chars)]
-    return reduce(DataFrame.unionByName, blocks or [search(ItemFinder([], error_rate))])
+    return reduce(DataFrame.unionByName, map(search, searches(items, error_rate, least_chars)))
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,7 +166,8 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     return benchmark_matches(docs, read_table(spark, folder, "benchmark")).select("doc_id", "item_id", "distance")
 
 
-def without_benchmark(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; rows without an id stay."""
-    leaked = benchmark_matches(docs.select(F.col("doc_id").alias("_leaked"), "text"), items).select("_leaked").distinct()
-    return docs.join(leaked, F.col("doc_id") == F.col("_leaked"), "left_anti")
+def without_benchmark(docs: DataFrame, items: DataFrame, error_rate: float = 0.05, least_chars: int = 30) -> DataFrame:
+    """``docs`` without the rows whose own text holds a benchmark item, whatever their ids."""
+    for found in searches(items, error_rate, least_chars):
+        docs = docs.where(F.size(found("text")) == 0)
+    return docs

@@ -202,13 +202,14 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def one_per_group(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with the smallest id.
+    """``docs`` with one row of each near-duplicate group, the one with the smallest id.
 
-    Rows that repeat an id are the same document and one of them stays. Rows
-    without an id cannot be told apart by a decision and all stay.
+    Texts alone decide which rows belong together: rows that share an id but not
+    their text both stay, and of copies without an id one stays.
     """
-    found = near_duplicates(docs)
-    kept = found.where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    named = docs.where("doc_id is not null")
-    chosen = named.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi").dropDuplicates(["doc_id"])
-    return chosen.unionByName(docs.where("doc_id is null"))
+    # Stored, so that the numbers of the rows stay the same.
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    found = near_duplicates(rows.select(place.alias("doc_id"), "text"))
+    kept = found.where("doc_id = component_id").select(F.col("doc_id._row").alias("_kept"))
+    return rows.join(kept, F.col("_row") == F.col("_kept"), "left_semi").drop("_row")
