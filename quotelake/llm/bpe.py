@@ -13,6 +13,7 @@ with word ends, such as ``word_bpe_49k.json``.
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import json
 import os
@@ -37,6 +38,16 @@ WORD_END = "</w>"
 #: White space as Unicode has it; ``str.split`` also splits at the four separators below.
 SPACE = regex.compile(r"\s+")
 SEPARATORS = "\x1c\x1d\x1e\x1f"
+#: First and last of the letters and digits that came with Unicode 16.0, which the vocabulary's library knows and Python may not.
+NEW_LETTERS = (
+    (0x1C89, 0x1C8A), (0xA7CB, 0xA7CD), (0xA7DA, 0xA7DC), (0x105C0, 0x105F3), (0x10D40, 0x10D65), (0x10D6F, 0x10D85),
+    (0x10EC2, 0x10EC4), (0x11380, 0x11389), (0x1138B, 0x1138B), (0x1138E, 0x1138E), (0x11390, 0x113B5), (0x113B7, 0x113B7),
+    (0x113D1, 0x113D1), (0x113D3, 0x113D3), (0x116D0, 0x116E3), (0x11BC0, 0x11BE0), (0x11BF0, 0x11BF9), (0x13460, 0x143FA),
+    (0x16100, 0x1611D), (0x16130, 0x16139), (0x16D40, 0x16D6C), (0x16D70, 0x16D79), (0x18CFF, 0x18CFF), (0x1CCF0, 0x1CCF9),
+    (0x1E5D0, 0x1E5ED), (0x1E5F0, 0x1E5FA),
+)
+#: Capitals among them, with their small letters.
+NEW_CAPITALS = {0x1C89: 0x1C8A, 0xA7CB: 0x0264, 0xA7CC: 0xA7CD, 0xA7DA: 0xA7DB, 0xA7DC: 0x019B} | {c: c + 0x20 for c in range(0x10D50, 0x10D66)}
 #: Closes every word of the automaton; this byte does not occur in UTF-8.
 END = b"\xff"
 #: Characters looked up together, and the longest word compiled, in bytes.
@@ -44,6 +55,10 @@ BLOCK_CHARS, LONGEST = 2_000_000, 64
 #: Longest words, in bytes, of the tables in which words are merged side by side, and rows of a table.
 WIDTHS, SIDE_BY_SIDE = (8, 12, 16, 24, 40, 100), 20_000
 SHORT = WIDTHS[-1]
+#: Bytes of known words that a Python worker keeps, and what each takes besides its own characters and ids.
+KNOWN_BYTES, KNOWN_ENTRY = 32_000_000, 200
+#: Different words that a task counts before it hands them on.
+COUNTED_WORDS = 300_000
 #: Stands for the rank of a pair that is never merged.
 NO_RANK = 2**31 - 1
 
@@ -55,6 +70,11 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in shown else chr(next(rest)) for b in range(256)]
 
 
+def is_unassigned(character: str) -> bool:
+    """Whether Unicode 16.0 gives the character no meaning, so that it counts as a sign, whatever newer tables say."""
+    return unicodedata.category(character) == "Cn" and not any(a <= ord(character) <= b for a, b in NEW_LETTERS)
+
+
 class Vocabulary:
     """Tokens, merges and splitting rules of a vocabulary file."""
 
@@ -92,9 +112,24 @@ class Vocabulary:
             elif part:
                 # Letter by letter, as the lower case of a letter does not depend on its neighbours here.
                 lower = part.lower() if part.isascii() else "".join(map(str.lower, unicodedata.normalize("NFC", part)))
-                out.extend(self.splitter.findall(lower))
+                if lower.isprintable():
+                    out.extend(self.splitter.findall(lower))
+                else:
+                    lower = lower.translate(NEW_CAPITALS)
+                    shown = "".join("!" if is_unassigned(c) else c for c in lower)
+                    out.extend(lower[slice(*found.span())] for found in self.splitter.finditer(shown))
         return out
 
+    @cached_property
+    def strings(self) -> list[str]:
+        """The string of each token, by its id."""
+        names = {i: t for t, i in (self.tokens | self.special).items()}
+        return [names.get(i, "") for i in range(max(names) + 1)]
+
+    def decode(self, ids: list[int]) -> str:
+        """The token strings, one space apart."""
+        return " ".join(map(self.strings.__getitem__, ids))
+
     def merge(self, word: str) -> list[int]:
         """Token ids of a word: the pair of the lowest rank is joined first, the leftmost of equals."""
         if word in self.special:
@@ -278,9 +313,10 @@ class Lexicon:
 class Encoder:
     """Encodes texts on an executor, with the lexicon mapped from the file that Spark sent along."""
 
-    def __init__(self, vocabulary: Vocabulary, file_name: str, most: int = 400_000) -> None:
-        self.vocabulary, self.file_name, self.most = vocabulary, file_name, most
+    def __init__(self, vocabulary: Vocabulary, file_name: str) -> None:
+        self.vocabulary, self.file_name = vocabulary, file_name
         self.known: dict[str, bytes] = {}
+        self.known_bytes = 0
 
     @cached_property
     def lexicon(self) -> Lexicon:
@@ -293,7 +329,8 @@ class Encoder:
         unseen = [word for word, found in ids.items() if found is None]
         ids.update(zip(unseen, self.vocabulary.merge_all(unseen), strict=True))
         for chunk, found in split.items():
-            self.known[chunk] = ids[found[0]] if len(found) == 1 else b"".join([ids[w] for w in found])
+            coded = self.known[chunk] = ids[found[0]] if len(found) == 1 else b"".join([ids[w] for w in found])
+            self.known_bytes += len(chunk) + len(coded) + KNOWN_ENTRY
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Token ids of each text as 32-bit numbers."""
@@ -304,8 +341,9 @@ class Encoder:
                 block.append(split_chunks(texts[at] or ""))
                 size += len(texts[at] or "")
                 at += 1
-            if len(self.known) > self.most:
+            if self.known_bytes > KNOWN_BYTES:
                 self.known.clear()
+                self.known_bytes = 0
             self.learn({c for chunks in block for c in chunks} - self.known.keys())
             for chunks in block:
                 yield b"".join(map(self.known.__getitem__, chunks))
@@ -329,7 +367,7 @@ def frequent_words(docs: DataFrame, vocabulary: Vocabulary, most: int) -> dict[s
         for batch in batches:
             for text in batch.column(0).to_pylist():
                 chunks.update(split_chunks(text or ""))
-                if len(chunks) > 1_000_000:
+                if len(chunks) > COUNTED_WORDS:
                     yield words(chunks)
                     chunks = Counter()
         yield words(chunks)
@@ -344,17 +382,24 @@ def frequent_words(docs: DataFrame, vocabulary: Vocabulary, most: int) -> dict[s
     return {r["word"]: r["ids"] for r in top.select("word", merged("word").alias("ids")).collect()}
 
 
+def encoder_of(docs: DataFrame, vocabulary: Vocabulary, lexicon_words: int) -> Encoder:
+    """An encoder whose lexicon, the frequent words of ``docs``, has been sent to all executors."""
+    folder = os.path.realpath(tempfile.mkdtemp(prefix="lexicon-"))
+    path = os.path.join(folder, f"{os.path.basename(folder)}.npy")
+    np.save(path, compile_lexicon(frequent_words(docs, vocabulary, lexicon_words)))
+    docs.sparkSession.sparkContext.addFile(path)
+    return Encoder(vocabulary, os.path.basename(path))
+
+
 def encoded(docs: DataFrame, vocabulary: Vocabulary, lexicon_words: int = 100_000) -> DataFrame:
     """``docs`` with a column ``tokens``, the ids of the whole text; null and empty texts have none.
 
     The lexicon holds the ``lexicon_words`` most frequent words of ``docs``. It
-    only saves time: any other number gives the same tokens.
+    only saves time: any other number gives the same tokens. Repeated rows get
+    the same tokens, an empty table stays empty, and a column that is already
+    called ``tokens`` is replaced.
     """
-    folder = os.path.realpath(tempfile.mkdtemp(prefix="lexicon-"))
-    path = os.path.join(folder, f"{os.path.basename(folder)}.npy")
-    np.save(path, compile_lexicon(frequent_words(docs, vocabulary, lexicon_words)))
-    docs.sparkSession.sparkContext.addFile(path)
-    encoder = Encoder(vocabulary, os.path.basename(path))
+    encoder = encoder_of(docs, vocabulary, lexicon_words)
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
@@ -367,20 +412,46 @@ def encoded(docs: DataFrame, vocabulary: Vocabulary, lexicon_words: int = 100_00
 
 
 def decoded(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``docs`` with a column ``decoded``: the token strings of ``tokens``, one space apart."""
-    names = {i: t for t, i in (vocabulary.tokens | vocabulary.special).items()}
-    strings = [names.get(i, "") for i in range(max(names) + 1)]
+    """``docs`` with a column ``decoded``: the token strings of ``tokens``, one space apart.
+
+    No tokens, or null, give an empty text. A column that is already called ``decoded`` is replaced.
+    """
 
     @F.arrow_udf("string")
     def decode(tokens: pa.Array) -> pa.Array:
-        spelled = pa.array(strings, pa.string()).take(tokens.flatten())
-        ends = pc.fill_null(pc.list_value_length(tokens), 0).to_numpy(zero_copy_only=False)
-        offsets = pa.array(np.concatenate([[0], np.cumsum(ends)]).astype(np.int32))
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, spelled), " ")
+        ids = tokens.flatten().to_numpy()
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(tokens), 0).to_numpy(zero_copy_only=False)).tolist()
+        return pa.array([vocabulary.decode(ids[a:b].tolist()) for a, b in zip([0, *ends], ends, strict=False)], pa.string())
 
     return docs.withColumn("decoded", decode("tokens"))
 
 
+def token_digests(docs: DataFrame, vocabulary: Vocabulary, lexicon_words: int = 100_000) -> DataFrame:
+    """``docs`` with a column ``tokenized``: the number of tokens, and digests of the ids and of the text decoded from them.
+
+    Texts are encoded and decoded one after another, so the memory of a task
+    holds the tokens of a few texts only, and no tokens travel back to Spark.
+    Rows count as for :func:`encoded`.
+    """
+    encoder = encoder_of(docs, vocabulary, lexicon_words)
+    numerals = [str(i) for i in range(len(vocabulary.strings))]
+    names = ["n_tokens", "ids_sha256", "decoded_sha256"]
+
+    def digest(text: str) -> str:
+        return hashlib.sha256(text.encode("utf-8", "surrogatepass")).hexdigest()
+
+    @F.arrow_udf("struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>")
+    def summed_up(texts: pa.Array) -> pa.Array:
+        rows = []
+        for coded in encoder.encode(texts.to_pylist()):
+            ids = np.frombuffer(coded, np.int32).tolist()
+            rows.append((len(ids), digest(" ".join(map(numerals.__getitem__, ids))), digest(vocabulary.decode(ids))))
+        columns = zip(*rows, strict=True) if rows else ((), (), ())
+        return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.string(), pa.string()), strict=True)], names)
+
+    return docs.withColumn("tokenized", summed_up.asNondeterministic()("text"))
+
+
 def default_vocabulary() -> Vocabulary:
     """The lower-case vocabulary in the folder that ``TOKENIZER_DIR`` names."""
     return Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
@@ -388,12 +459,5 @@ def default_vocabulary() -> Vocabulary:
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Number of tokens of every document, with digests of the ids and of the decoded text."""
-    vocabulary = default_vocabulary()
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    both = decoded(encoded(docs, vocabulary), vocabulary)
-    return both.select(
-        "doc_id",
-        F.size("tokens").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return token_digests(docs, default_vocabulary()).select("doc_id", "tokenized.*")
