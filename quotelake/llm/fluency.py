@@ -1,11 +1,18 @@
 """Score how usual the wording of documents is, with a stupid-backoff language model of the corpus itself.
 
 Pairs of neighbouring words are exploded from the texts, once per document with
-their number, and counted over all documents. The count tables are partitioned
-by hash like everything that is joined to them; no table is gathered in one
-place. A pair that other documents have as well scores its share among the pairs
-with the same first word; any other backs off to a fixed part of the share of
-its second word. The score of a document is the mean logarithm over its pairs.
+their number, and joined to the counts over all documents. Tables are partitioned
+by hash; none is gathered in one place. A pair that other documents have as well
+scores its share among the pairs with the same first word; any other backs off to
+a fixed part of the share of its second word. The score of a document is the mean
+logarithm over its pairs.
+
+The model knows pairs and single words. Longer phrases hardly ever occur in two
+documents that are no copies of each other, and would multiply the rows to join.
+
+Most of the work is moving pairs. One exchange serves both the counts and the
+join. The frequent words have short numbers, two of which fit into one column;
+their own counts are a small table of fixed size that every executor gets.
 """
 
 from __future__ import annotations
@@ -24,75 +31,131 @@ from quotelake.llm.common import Cache, read_table, stored
 #: Stands before the first word and after the last one.
 EDGE = b""
 BACKOFF = 0.4
+#: Frequent words that get a number, from 1. All other words have a hash below zero.
+NUMBERED = 65_535
+#: Pairs of short texts that are counted together.
+BLOCK_PAIRS = 1_000_000
 
 
-def word_pairs(docs: DataFrame) -> DataFrame:
-    """``_row, doc_id, first, second, n``: word pairs of each document as hashes, with their number.
+def word_hash(word: bytes) -> int:
+    return -(xxhash.xxh3_64_intdigest(word) >> 1) - 1
 
-    Words are parted by ASCII white space, with A-Z in lower case. The start and
-    the end of a text count as words, so a text without words has one pair.
+
+def split_words(text: str | None) -> list[bytes]:
+    """Words parted by ASCII white space, with A-Z in lower case, and the end of the text."""
+    return [*(text or "").encode("utf-8", "surrogatepass").lower().split(), EDGE]
+
+
+def word_counts(docs: DataFrame) -> DataFrame:
+    """``hash, seen``: how often each word, or the end of a text, occurs. Each begins as many pairs as it ends."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows(words: Counter) -> pa.RecordBatch:
+            columns = [pa.array(map(word_hash, words), pa.int64()), pa.array(words.values(), pa.int64())]
+            return pa.RecordBatch.from_arrays(columns, names=["hash", "n"])
+
+        words: Counter = Counter()
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                words.update(split_words(text))
+                if len(words) > 300_000:
+                    yield rows(words)
+                    words = Counter()
+        yield rows(words)
+
+    return docs.select("text").mapInArrow(count, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("seen"))
+
+
+def word_pairs(docs: DataFrame, numbers: dict[int, int]) -> DataFrame:
+    """``first, second, doc, n``: the word pairs of each row, with their number; ``doc`` tells rows apart.
+
+    A word is its number or else its hash. Two numbers share the column ``first``, and ``second`` is 0.
     """
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = Cache(lambda word: xxhash.xxh3_64_intdigest(word) - 2**63)
-
-        def rows(found: list) -> pa.RecordBatch:
-            sizes = [len(pairs) for _, _, pairs in found]
-            number = pa.array(np.repeat(np.arange(len(found)), sizes))
-            keys = [p for _, _, pairs in found for p in pairs]
-            return pa.RecordBatch.from_arrays(
-                [
-                    pa.array([r for r, _, _ in found], pa.int64()).take(number),
-                    pa.array([d for _, d, _ in found], pa.int64()).take(number),
-                    pa.array([a for a, _ in keys], pa.int64()),
-                    pa.array([b for _, b in keys], pa.int64()),
-                    pa.array([n for _, _, pairs in found for n in pairs.values()], pa.int32()),
-                ],
-                names=["_row", "doc_id", "first", "second", "n"],
-            )
+        def key(word: bytes) -> int:
+            hashed = word_hash(word)
+            return numbers.get(hashed, hashed)
+
+        keys = Cache(key, 200_000)
+
+        def rows(docs: pa.Array, texts: list[np.ndarray]) -> pa.RecordBatch:
+            owner = np.repeat(np.arange(len(texts)), [len(t) - 1 for t in texts])
+            first = np.concatenate([t[:-1] for t in texts])
+            second = np.concatenate([t[1:] for t in texts])
+            short = (first > 0) & (second > 0)
+            first, second = np.where(short, first << 16 | second, first), np.where(short, 0, second)
+            order = np.lexsort((second, first, owner))
+            first, second, owner = first[order], second[order], owner[order]
+            new = np.r_[True, (first[1:] != first[:-1]) | (second[1:] != second[:-1]) | (owner[1:] != owner[:-1])]
+            at = np.flatnonzero(new)
+            columns = [pa.array(first[at]), pa.array(second[at]), docs.take(pa.array(owner[at])), pa.array(np.diff(np.r_[at, len(new)]))]
+            return pa.RecordBatch.from_arrays(columns, names=["first", "second", "doc", "n"])
 
         for batch in batches:
-            found, size = [], 0
-            for row, doc, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                words = [hashes[w] for w in [EDGE, *(text or "").encode("utf-8", "surrogatepass").lower().split(), EDGE]]
-                found.append((row, doc, Counter(zip(words, words[1:], strict=False))))
+            start, texts, size = 0, [], 0
+            for text in batch.column(1).to_pylist():
+                words = [EDGE, *split_words(text)]
+                texts.append(np.fromiter(map(keys.__getitem__, words), np.int64, len(words)))
                 size += len(words)
-                if size > 200_000:
-                    yield rows(found)
-                    found, size = [], 0
-            if found:
-                yield rows(found)
-
-    numbered = docs.select(F.monotonically_increasing_id().alias("_row"), F.col("doc_id").cast("bigint"), "text")
-    return numbered.mapInArrow(explode, "_row bigint, doc_id bigint, first bigint, second bigint, n int")
+                if size > BLOCK_PAIRS:
+                    yield rows(batch.column(0)[start : start + len(texts)], texts)
+                    start, texts, size = start + len(texts), [], 0
+            if texts:
+                yield rows(batch.column(0)[start:], texts)
+
+    doc = F.struct(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint").alias("id"))
+    return docs.select(doc.alias("doc"), "text").mapInArrow(
+        explode, "first bigint, second bigint, doc struct<row: bigint, id: bigint>, n bigint"
+    )
 
 
-def score_fluency(docs: DataFrame) -> DataFrame:
+def score_fluency(docs: DataFrame, numbered: int = NUMBERED) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, n_pairs, known_share, score``.
 
     ``known_share`` is the share of its word pairs that other documents have too.
     A document cannot vouch for itself: its own pairs are taken off the counts of
-    pairs. Repeated rows count as documents that know each other's wording.
+    pairs. Repeated rows count as documents that know each other's wording. The
+    start and the end of a text count as words, so a null or empty text has one
+    pair. An empty table gives no rows, and ids may be null.
+
+    ``numbered`` says how many frequent words get a number, 65,535 at most. It
+    changes the time taken, not the result.
     """
-    pairs = word_pairs(docs)
-    counts = pairs.groupBy("first", "second").agg(F.sum("n").alias("together"))
-    # Every word begins as many pairs as it ends, as the edges count as words: one count serves both places.
-    words = stored(pairs.groupBy("first").agg(F.sum("n").alias("seen")))
+    words = stored(word_counts(docs))
     total = words.agg(F.sum("seen")).first()[0] or 1
-    table = counts.join(words.select("first", F.col("seen").alias("before")), "first").join(
-        words.select(F.col("first").alias("second"), F.col("seen").alias("alone")), "second"
+    top = words.orderBy(F.desc("seen"), "hash").limit(min(numbered, NUMBERED)).collect()
+    numbers = {row["hash"]: i for i, row in enumerate(top, 1)}
+    frequent = docs.sparkSession.createDataFrame(
+        pa.table({"word": pa.array(range(1, len(top) + 1), pa.int64()), "seen": pa.array([r["seen"] for r in top], pa.int64())})
     )
-    others = F.col("together") - F.col("n")
-    value = F.when(others > 0, F.log(others / F.col("before"))).otherwise(F.log(BACKOFF * F.col("alone") / F.lit(total)))
-    return (
-        pairs.join(table, ["first", "second"])
-        .groupBy("_row", "doc_id")
-        .agg(
-            F.sum("n").alias("n_pairs"),
-            (F.sum(F.when(others > 0, F.col("n")).otherwise(0)) / F.sum("n")).alias("known_share"),
-            (F.sum(F.col("n") * value) / F.sum("n")).alias("score"),
+    # The counts use every column, so they read the same exchange as the join.
+    pairs = word_pairs(docs, numbers).repartition("first", "second")
+    counts = pairs.groupBy("first", "second").agg(F.sum("n").alias("together"), F.count("doc").alias("holders"))
+    short = F.col("second") == 0
+    left = F.when(short, F.shiftright("first", 16)).otherwise(F.col("first"))
+    right = F.when(short, F.col("first").bitwiseAND(F.lit(65_535))).otherwise(F.col("second"))
+    # One row per pair and partition: hashing the counts saves sorting all pairs.
+    joined = pairs.join(counts.hint("shuffle_hash"), ["first", "second"])
+    # A known pair is measured against its first word, any other against its second.
+    others = F.when(F.col("holders") > 1, F.col("together") - F.col("n"))
+    rated = joined.select("doc", "n", others.alias("others"), F.when(F.col("holders") > 1, left).otherwise(right).alias("word"))
+    value = F.coalesce(F.log(F.col("others") / F.col("seen")), F.log(BACKOFF * F.col("seen") / F.lit(total)))
+
+    def summed(rows: DataFrame, counted: DataFrame) -> DataFrame:
+        return rows.join(counted, "word").groupBy("doc").agg(
+            F.sum("n").alias("n"),
+            F.sum(F.when(F.col("others").isNotNull(), F.col("n")).otherwise(0)).alias("known"),
+            F.sum(F.col("n") * value).alias("value"),
         )
-        .drop("_row")
+
+    usual = summed(rated.where("word > 0"), F.broadcast(frequent))
+    unusual = summed(rated.where("word < 0"), words.withColumnRenamed("hash", "word"))
+    return (
+        usual.union(unusual)
+        .groupBy("doc")
+        .agg(F.sum("n").alias("n_pairs"), (F.sum("known") / F.sum("n")).alias("known_share"), (F.sum("value") / F.sum("n")).alias("score"))
+        .select(F.col("doc.id").alias("doc_id"), "n_pairs", "known_share", "score")
     )
 
 
