@@ -26,17 +26,15 @@ JSON_BLANKS = " \t\n\r"
 BAR_FIELDS = {"time": "bigint", "high": "double", "low": "double", "open": "double"}
 
 
-def parse_body(body: Column | str = "body") -> Column:
-    """Struct ``valid, Response, Data.Data`` of a response body.
+def payload_of(parsed: Column, body: Column) -> Column:
+    """Struct ``valid, Response, Data.Data`` of a body, given in brackets as the variant ``parsed``.
 
     ``valid`` tells whether the body, but for white space around it, is one
     complete JSON object. ``Response`` is null unless it is text.
     """
-    b = F.col(body) if isinstance(body, str) else body
     # In brackets, anything after the first value is a further element or an error.
-    parsed = F.try_parse_json(F.concat(F.lit("["), b, F.lit("]")))
     more = F.try_variant_get(parsed, "$[1]", "variant").isNotNull()
-    valid = parsed.isNotNull() & ~more & F.btrim(b, F.lit(JSON_BLANKS)).startswith("{")
+    valid = parsed.isNotNull() & ~more & F.btrim(body, F.lit(JSON_BLANKS)).startswith("{")
     answer = F.try_variant_get(parsed, "$[0].Response", "variant")
     text = F.when(F.schema_of_variant(answer) == "STRING", F.try_variant_get(answer, "$", "string"))
     found = F.transform(
@@ -49,12 +47,17 @@ def parse_body(body: Column | str = "body") -> Column:
 
 
 def with_payload(responses: DataFrame, body: str = "body", alias: str = "p") -> DataFrame:
-    """Add the parsed payload struct ``alias`` and the flag ``parsed``, true for one complete JSON object."""
-    # The struct comes out of a one-element generator so that it is computed once
-    # per row: a filter on the flags is then not rewritten into repeated parsing
-    # when the optimizer pushes it towards the scan.
-    once = responses.select("*", F.inline(F.array(F.struct(parse_body(body).alias(alias)))))
-    return once.withColumn("parsed", F.col(f"{alias}.valid"))
+    """Add the parsed payload struct ``alias`` and the flag ``parsed``, true for one complete JSON object.
+
+    A key may occur twice in an object, as JSON allows; the last one counts. The
+    session is set to read JSON that way.
+    """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The parsed value comes out of a one-element generator, past which the
+    # optimizer moves no expression: whatever uses it, each body is parsed once.
+    value = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit("]")))
+    once = responses.select("*", F.inline(F.array(F.struct(value.alias("_json")))))
+    return once.withColumn(alias, payload_of(F.col("_json"), F.col(body))).drop("_json").withColumn("parsed", F.col(f"{alias}.valid"))
 
 
 def status(alias: str = "p") -> Column:

@@ -18,7 +18,6 @@ from quotelake.schemas import MINUTE_BAR
 from quotelake.sources import tables
 from quotelake.sources.lake import insert_rows
 from quotelake.sources.workspace import run_database
-from quotelake.streaming.rollup import late_rows
 
 BAR_COLUMNS = [f.name for f in MINUTE_BAR.fields]
 
@@ -319,11 +318,6 @@ FROM s JOIN f ON s.time = f.time AND s.coin = f.coin AND s.currency = f.currency
 """
 
 
-def stream_late_cutoff(spark: SparkSession, root: str, delay_minutes: int = 70) -> DataFrame:
-    """Lake rows the streaming rollup rejects as late when the lake arrives in fetch order."""
-    return late_rows(tables.lake_bars(spark, root), delay_minutes)
-
-
 #: Hourly means of every row filed in the busiest folder, by each row's own hour.
 FOLDER_HOURLY_SQL = """
 SELECT date_trunc('hour', time) AS time, coin, avg(high) AS avg_high_price, avg(low) AS avg_low_price,

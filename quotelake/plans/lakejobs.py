@@ -16,7 +16,7 @@ from quotelake.operators import ingest
 from quotelake.plans import params
 from quotelake.schemas import LAKE_ROW, LAKE_STORED
 from quotelake.sources import lake, tables
-from quotelake.sources.workspace import new_run_folder, run_database
+from quotelake.sources.workspace import run_database
 
 log = logging.getLogger(__name__)
 
@@ -42,17 +42,6 @@ def lake_hour_scan(spark: SparkSession, root: str, day: _dt.date | None = None,
     return lake.scan_hour(stored, day, hour).select(*ROW_COLUMNS)
 
 
-def external_table(spark: SparkSession, root: str, day: _dt.date | None = None, hour: int | None = None) -> DataFrame:
-    """Lay the stored rows out in filing folders and expose one folder as a table, in place."""
-    stored = tables.lake_bars(spark, root)
-    if day is None or hour is None:
-        day, hour = params.busiest_folder(stored)
-    raw = new_run_folder(spark, "external_table")
-    lake.write_filing_layout(stored, raw)
-    db = run_database(spark, "external_table")
-    return lake.register_folder(spark, f"{db}.hour_folder", lake.filing_folder(raw, day, hour))
-
-
 def create_stored_lake(spark: SparkSession, table: str) -> None:
     """A table of stored lake rows, every column kept, partitioned by the bar's UTC date."""
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in LAKE_STORED.fields)
@@ -135,6 +124,14 @@ SELECT * FROM lake_bars
 WHERE (dt, hr) IN (SELECT (dt, hr) FROM lake_bars GROUP BY dt, hr ORDER BY count(*) DESC, dt, hr LIMIT 1)
 """
 
+#: Every stored row as an import from plain folders files it.
+IMPORTED_BARS_SQL = """
+SELECT time, high, low, open, coin, currency,
+  strptime(regexp_extract(source_file, '([0-9-]{16})[^/]*$', 1), '%Y-%m-%d-%H-%M') AS slot,
+  source_file, CAST(time AS DATE) AS dt, CAST(hour(time) AS INTEGER) AS hr
+FROM lake_bars
+"""
+
 #: Rows whose bar date is within 30 days before the day after the last bar.
 RETAINED_ROWS_SQL = """
 SELECT * FROM lake_bars

@@ -16,12 +16,13 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.functions.timekeys import utc_date
-from quotelake.schemas import LAKE_STORED
+from quotelake.functions.timekeys import utc_date, utc_hour
+from quotelake.schemas import LAKE_STORED, MINUTE_BAR
 from quotelake.sources.workspace import hadoop_path, parquet_write_settings, path_exists, session_conf
 
 #: Column order of the lake table: data columns, then the partition columns.
@@ -69,7 +70,9 @@ def insert_rows(spark: SparkSession, rows: DataFrame, table: str, columns: list[
 def _touched(existing: DataFrame, incoming: DataFrame, partition_cols: list[str]) -> DataFrame:
     # Restrict the stored side to the partitions the batch writes; a semi-join on
     # the partition columns lets dynamic partition pruning skip the others.
-    return existing.join(incoming.select(*partition_cols).distinct(), on=partition_cols, how="left_semi")
+    # Rows without a partition value never match; their one folder is always read.
+    unfiled = existing.where(reduce(Column.__or__, (F.col(c).isNull() for c in partition_cols)))
+    return existing.join(incoming.select(*partition_cols).distinct(), on=partition_cols, how="left_semi").unionByName(unfiled)
 
 
 def append_bars(spark: SparkSession, bars: DataFrame, table: str, skip_landed: bool = True) -> None:
@@ -134,29 +137,6 @@ def expire(spark: SparkSession, table: str, as_of: _dt.date, days: int = 30) ->
     return sorted({row["dt"] for row in expired})
 
 
-def write_filing_layout(lake_rows: DataFrame, root: str) -> None:
-    """Write stored lake rows into one folder per filing ``(dt, hr)``, all columns kept.
-
-    Folders are ``<root>/date_folder=<YYYY-MM-DD>/hour_folder=<HH>/``. Each
-    holds the rows filed there with every stored column - including ``dt``,
-    ``hr`` and the stray index - so a table over one folder sees them all.
-    """
-    stored = [f.name for f in LAKE_STORED.fields]
-    keyed = lake_rows.select(
-        *stored,
-        F.date_format("dt", "yyyy-MM-dd").alias("date_folder"),
-        F.lpad(F.col("hr").cast("string"), 2, "0").alias("hour_folder"),
-    )
-    ordered = _ordered_for_write(keyed, ["date_folder", "hour_folder"], ["coin", "currency", "time"])
-    with session_conf(lake_rows.sparkSession, parquet_write_settings()):
-        ordered.write.mode("append").partitionBy("date_folder", "hour_folder").parquet(root)
-
-
-def filing_folder(root: str, day: _dt.date, hour: int) -> str:
-    """Path of one filing folder written by :func:`write_filing_layout`."""
-    return f"{root.rstrip('/')}/date_folder={day.isoformat()}/hour_folder={hour:02d}"
-
-
 def register_folder(spark: SparkSession, table: str, folder: str) -> DataFrame:
     """Expose one folder's Parquet files as an unmanaged table with the schema found in them.
 
@@ -172,6 +152,61 @@ def register_folder(spark: SparkSession, table: str, folder: str) -> DataFrame:
     return spark.table(table)
 
 
+#: Columns of a lake taken over from plain folders, and what a file's place tells about its rows.
+IMPORTED_DDL = (
+    "time TIMESTAMP, high DOUBLE, low DOUBLE, open DOUBLE, coin STRING, currency STRING, "
+    "slot TIMESTAMP, source_file STRING, dt DATE, hr INT"
+)
+IMPORTED_COLUMNS = ["time", "high", "low", "open", "coin", "currency", "slot", "source_file", "dt", "hr"]
+#: Place of a file from the folder ``raw`` on, and the minute in a name like ``2026-11-02-05-10-quotes.parquet``.
+FILE_PLACE, FILE_MINUTE = r"(raw/[^/]+/[^/]+/[^/]+)$", r"/([0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2}-[0-9]{2})[^/]*$"
+
+
+def hour_folders(spark: SparkSession, root: str, first: str | None = None, last: str | None = None) -> list[str]:
+    """Existing folders ``<root>/raw/<YYYY-MM-DD>/<HH>`` from ``first`` to ``last``, both like ``2026-11-02/05`` and included."""
+    fs, pattern = hadoop_path(spark, f"{root.rstrip('/')}/raw/*/*")
+    found = [status.getPath().toString() for status in fs.globStatus(pattern) or [] if status.isDirectory()]
+    named = {"/".join(path.split("/")[-2:]): path for path in found}
+    return [named[hour] for hour in sorted(named) if (first or "") <= hour and (last is None or hour <= last)]
+
+
+def read_minute_files(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """Bars of plain hour folders with one file per minute, with the minute and path that the file's name tells.
+
+    Only the declared columns are read. ``dt`` and ``hr`` come from the bar's own
+    time, ``slot`` is null where a name tells no minute.
+    """
+    if not folders:
+        return spark.createDataFrame([], IMPORTED_DDL)
+    files = spark.read.schema(MINUTE_BAR).option("pathGlobFilter", "*.parquet").parquet(*folders)
+    path = F.col("_metadata.file_path")
+    minute = F.concat(F.regexp_extract(path, FILE_MINUTE, 1), F.lit(" +0000"))
+    return files.select(
+        *(f.name for f in MINUTE_BAR),
+        F.try_to_timestamp(minute, F.lit("yyyy-MM-dd-HH-mm Z")).alias("slot"),
+        F.regexp_extract(path, FILE_PLACE, 1).alias("source_file"),
+        utc_date("time").alias("dt"),
+        utc_hour("time").alias("hr"),
+    )
+
+
+def import_minute_files(
+    spark: SparkSession, root: str, table: str, first: str | None = None, last: str | None = None
+) -> None:
+    """Append the bars filed in plain hour folders below ``root`` to the lake ``table``, partitioned by ``dt`` and ``hr``.
+
+    ``first`` and ``last`` name hour folders like ``2026-11-02/05``; an hour
+    without a folder adds nothing. Files that the table has already are left out,
+    so an import that stopped can simply be run again.
+    """
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({IMPORTED_DDL}) USING parquet PARTITIONED BY (dt, hr)")
+    bars = read_minute_files(spark, hour_folders(spark, root, first, last))
+    known = spark.table(table).select("source_file").distinct()
+    insert_rows(
+        spark, bars.join(known, "source_file", "left_anti"), table, IMPORTED_COLUMNS, ["dt", "hr"], ["coin", "currency", "time"]
+    )
+
+
 def partition_specs(spark: SparkSession, table: str) -> list[dict[str, str]]:
     """Every partition of a catalog table as a ``{column: value}`` mapping."""
     specs = []

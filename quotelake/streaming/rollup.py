@@ -1,136 +1,164 @@
-"""Hourly means as a tumbling-window stream, and the bars it rejects as late.
-
-The stream is watermarked on bar ``time``. A first aggregation keeps one
-version per bar key within its hour window (the first to arrive by
-``fetched_at``; ties to the greater high, low, open); a second one averages
-the kept bars per window and pair. Both are keyed by the window, so in
-append mode an hour is emitted once, after the watermark passes its end,
-and its state is dropped then. Bars whose hour has already closed are
-dropped by the engine and counted in ``numRowsDroppedByWatermark``.
-
-:func:`arrival_watermarks` replays the same lateness rule over landed data:
-for each row, the watermark it met when rows arrive in ``fetched_at`` order.
+"""Hourly means from a stream of lake rows, and the bars that come too late for them.
+
+Every row meets a watermark: the greatest bar time of all rows that arrived
+before it, less a delay. A row whose hour had ended by then is late. Each
+micro-batch carries the greatest bar time on from the one before, so the rule
+holds from row to row and doesn't depend on how the rows are cut into batches.
+
+One pass over a batch gives two outputs: late rows go to their own table, all
+others to a table of open hours. Once the watermark has passed an hour, its means
+are computed from the first arrival of each bar and appended to the hourly table.
+
+A batch that is repeated after a stop finds the same watermark, replaces its late
+rows and adds no hour twice. Bars it adds again are equal to those already
+there, of which one counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import dataclasses
+import datetime as dt
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotelake.functions.timekeys import MICROS_PER_HOUR, MICROS_PER_MINUTE, hour_floor
-from quotelake.operators.rollup import HOURLY_COLUMNS
+from quotelake.functions.timekeys import MICROS_PER_HOUR, MICROS_PER_MINUTE, hour_floor, utc_date
+from quotelake.operators import versions
+from quotelake.operators.rollup import hourly_rollup
+from quotelake.sources import warehouse
+from quotelake.sources.lake import insert_rows
 from quotelake.sources.workspace import session_conf
 
+log = logging.getLogger(__name__)
+
 #: Default lateness allowance: an hour is closed 70 minutes after its end.
 DEFAULT_DELAY_MINUTES = 70
 
+OPEN_DDL = "time TIMESTAMP, high DOUBLE, low DOUBLE, open DOUBLE, coin STRING, currency STRING, fetched_at TIMESTAMP, dt DATE"
+OPEN_COLUMNS = ["time", "high", "low", "open", "coin", "currency", "fetched_at", "dt"]
+LATE_DDL = "time TIMESTAMP, coin STRING, currency STRING, slot TIMESTAMP, fetched_at TIMESTAMP, lateness BIGINT, batch BIGINT"
+LATE_COLUMNS = ["time", "coin", "currency", "slot", "fetched_at", "lateness"]
 
-def _delay_text(minutes: int) -> str:
-    return f"{minutes} minutes"
 
+@dataclasses.dataclass(frozen=True)
+class RollupTables:
+    """Names of the tables that a streaming rollup keeps: bars of open hours, late rows, greatest bar times and hourly means."""
 
-def hourly_rollup_stream(
-    bars: DataFrame, delay_minutes: int = DEFAULT_DELAY_MINUTES, seen_watermark: str | None = None
-) -> DataFrame:
-    """Hourly means per pair from a stream of lake rows, emitted once per closed hour.
-
-    ``seen_watermark`` names an optional column carrying the watermark each row
-    met upstream (as in a replay of landed data); rows whose hour ended by then
-    are dropped as late too.
-    """
-    stream = bars.withWatermark("time", _delay_text(delay_minutes)).withColumn(
-        "window", F.window("time", "1 hour")
-    )
-    if seen_watermark is not None:
-        late = F.col(seen_watermark).isNotNull() & (F.col("window.end") <= F.col(seen_watermark))
-        stream = stream.where(~late)
-    keyed = stream.groupBy("window", "coin", "currency", F.unix_micros("time").alias("_t")).agg(
-        F.max(
-            F.struct((-F.unix_micros("fetched_at")).alias("nf"), "high", "low", "open")
-        ).alias("_v")
-    )
-    hourly = keyed.groupBy("window", "coin", "currency").agg(
-        F.avg("_v.high").alias("avg_high_price"),
-        F.avg("_v.low").alias("avg_low_price"),
-        F.avg("_v.open").alias("avg_open_price"),
-    )
-    return hourly.select(F.col("window.start").alias("time"), *HOURLY_COLUMNS[1:])
-
-
-def start_hourly_rollup(
-    spark: SparkSession,
-    lake_stream: DataFrame,
-    out_path: str,
-    checkpoint: str,
-    delay_minutes: int = DEFAULT_DELAY_MINUTES,
-    every: str | None = None,
-    seen_watermark: str | None = None,
-    state_partitions: int | None = None,
-) -> StreamingQuery:
-    """Start the streaming rollup, appending closed hours as Parquet to ``out_path``.
-
-    ``state_partitions`` sets how many partitions hold the window state when the
-    query first starts (later restarts keep what the checkpoint recorded); each
-    one commits its state every micro-batch, so size it to the stream's volume.
-    """
-    hourly = hourly_rollup_stream(lake_stream, delay_minutes, seen_watermark)
-    writer = (
-        hourly.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
-    with session_conf(spark, settings):
-        return writer.start(out_path)
+    open: str
+    late: str
+    clock: str
+    hourly: str
 
+    @classmethod
+    def of(cls, database: str) -> RollupTables:
+        return cls(*(f"{database}.{name}" for name in ("open_bars", "late_bars", "clock", "hourly")))
 
-def dropped_as_late(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped as late, over its recent progress."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []):
-            total += int(op.get("numRowsDroppedByWatermark", 0) or 0)
-    return total
+    def create(self, spark: SparkSession) -> None:
+        """Create the tables that do not exist yet."""
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.open} ({OPEN_DDL}) USING parquet PARTITIONED BY (dt)")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.late} ({LATE_DDL}) USING parquet PARTITIONED BY (batch)")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {self.clock} (greatest BIGINT, batch BIGINT) USING parquet PARTITIONED BY (batch)")
+        warehouse.create_hourly_table(spark, self.hourly)
 
 
-def arrival_watermarks(bars: DataFrame, delay_minutes: int = DEFAULT_DELAY_MINUTES) -> DataFrame:
+def arrival_watermarks(bars: DataFrame, delay_minutes: int = DEFAULT_DELAY_MINUTES, before: int | None = None) -> DataFrame:
     """Each row with ``watermark``: the greatest bar time among rows fetched strictly earlier, minus the delay.
 
-    Rows arrive in ``fetched_at`` order. Arrival instants are reduced to their
-    greatest bar time, bucketed by minute of ``fetched_at``; an exclusive running
-    maximum within each bucket and an exclusive prefix maximum over the buckets
-    (one row per minute of the span) give the watermark of every instant, which
-    is joined back to the rows. No step gathers all rows in one task.
+    ``before`` is the greatest bar time (in microseconds) of what arrived before
+    ``bars``. Rows arrive in ``fetched_at`` order. Arrival instants are reduced to
+    their greatest bar time; a running maximum within each minute and one over
+    the minutes give the watermark of every instant.
     """
-    per_instant = bars.groupBy("fetched_at").agg(F.max("time").alias("_tmax")).withColumn(
+    per_instant = bars.groupBy("fetched_at").agg(F.max(F.unix_micros("time")).alias("_tmax")).withColumn(
         "_bucket", F.floor(F.unix_micros("fetched_at") / F.lit(MICROS_PER_MINUTE))
     )
     within = Window.partitionBy("_bucket").orderBy("fetched_at").rowsBetween(Window.unboundedPreceding, -1)
     local = per_instant.withColumn("_before_in_bucket", F.max("_tmax").over(within))
     per_bucket = per_instant.groupBy("_bucket").agg(F.max("_tmax").alias("_bucket_max"))
+    # One row per minute that a batch covers.
     across = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_bucket.select("_bucket", F.max("_bucket_max").over(across).alias("_before_buckets"))
+    greatest = F.greatest("_before_in_bucket", "_before_buckets", F.lit(before).cast("bigint"))
     seen = local.join(prefix, on="_bucket", how="inner").select(
-        "fetched_at",
-        (
-            F.greatest("_before_in_bucket", "_before_buckets") - F.make_dt_interval(mins=F.lit(delay_minutes))
-        ).alias("watermark"),
+        "fetched_at", F.timestamp_micros(greatest - F.lit(delay_minutes * MICROS_PER_MINUTE)).alias("watermark")
     )
     return bars.join(seen, on="fetched_at", how="left")
 
 
-def late_rows(bars: DataFrame, delay_minutes: int = DEFAULT_DELAY_MINUTES) -> DataFrame:
-    """Rows whose hour had closed when they arrived, with ``lateness`` in whole seconds."""
-    marked = arrival_watermarks(bars, delay_minutes)
-    hour_end = F.unix_micros(hour_floor("time")) + F.lit(MICROS_PER_HOUR)
-    gap = F.unix_micros("watermark") - hour_end
-    late = marked.where(F.col("watermark").isNotNull() & (gap >= 0))
-    return late.select(
-        "time", "coin", "currency", "slot", "fetched_at",
-        ((gap - F.pmod(gap, F.lit(1_000_000))) / F.lit(1_000_000)).cast("long").alias("lateness"),
-    )
+def microseconds_late() -> Column:
+    """How long a row's hour had been over when it arrived; below zero or null if it was not."""
+    return F.unix_micros("watermark") - F.unix_micros(hour_floor("time")) - F.lit(MICROS_PER_HOUR)
+
+
+def store_means(spark: SparkSession, tables: RollupTables, start: int | None, end: int | None) -> None:
+    """Append the means of the hours between two instants in microseconds; None leaves a side open."""
+    bars, micros = spark.table(tables.open), F.unix_micros("time")
+    # Each bound is also given on days, which spares the reader all other folders.
+    if start is not None:
+        bars = bars.where((micros >= start - start % MICROS_PER_HOUR) & (F.col("dt") >= F.lit(_day(start))))
+    if end is not None:
+        bars = bars.where((micros < end - end % MICROS_PER_HOUR) & (F.col("dt") <= F.lit(_day(end))))
+    means = hourly_rollup(versions.first_arrival(bars)).persist()
+    try:
+        warehouse.append_hourly(spark, means, tables.hourly)
+    finally:
+        means.unpersist()
+
+
+def _day(micros: int) -> dt.date:
+    return dt.datetime.fromtimestamp(micros // 1_000_000, dt.timezone.utc).date()
+
+
+def take_batch(bars: DataFrame, batch: int, tables: RollupTables, delay_minutes: int = DEFAULT_DELAY_MINUTES) -> None:
+    """Take in the rows of micro-batch number ``batch`` and store the means of the hours that it closes."""
+    spark, delay = bars.sparkSession, delay_minutes * MICROS_PER_MINUTE
+    last = spark.table(tables.clock).where(F.col("batch") == batch - 1).first()
+    before = last["greatest"] if last else None
+    marked = arrival_watermarks(bars, delay_minutes, before).withColumn("_late", microseconds_late()).persist()
+    try:
+        found = marked.agg(F.max(F.unix_micros("time")).alias("greatest"), F.count_if(F.col("_late") >= 0).alias("late")).first()
+        greatest = max((t for t in (before, found["greatest"]) if t is not None), default=None)
+        late = marked.where(F.col("_late") >= 0).withColumn("lateness", F.expr("_late div 1000000"))
+        clock = spark.createDataFrame([(greatest, batch)], "greatest bigint, batch bigint")
+        on_time = marked.where(F.coalesce(F.col("_late") < 0, F.lit(True))).withColumn("dt", utc_date("time"))
+        insert_rows(spark, on_time, tables.open, OPEN_COLUMNS, ["dt"], ["coin", "currency", "time"])
+        with session_conf(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+            late.select(*LATE_COLUMNS, F.lit(batch).cast("bigint").alias("batch")).write.insertInto(tables.late, overwrite=True)
+            if greatest is not None:
+                store_means(spark, tables, None if before is None else before - delay, greatest - delay)
+            # Written last: the batch is done.
+            clock.write.insertInto(tables.clock, overwrite=True)
+        log.info("batch %d: %d rows dropped as late", batch, found["late"])
+    finally:
+        marked.unpersist()
+
+
+def start_hourly_rollup(
+    spark: SparkSession,
+    lake_stream: DataFrame,
+    tables: RollupTables,
+    checkpoint: str,
+    delay_minutes: int = DEFAULT_DELAY_MINUTES,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Start the rollup of a stream of lake rows; without ``every`` it takes what is there and stops.
+
+    Rows have to come in the order of ``fetched_at``, those of one instant in one batch.
+    """
+    tables.create(spark)
+
+    def each(batch: DataFrame, number: int) -> None:
+        take_batch(batch, number, tables, delay_minutes)
+
+    writer = lake_stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+
+
+def close_open_hours(spark: SparkSession, tables: RollupTables) -> None:
+    """Store the means of all hours that are still open, as at the end of a feed. Hours already stored stay as they are."""
+    store_means(spark, tables, None, None)
 
 
 # Reference SQL (DuckDB dialect) of the lateness rule over landed data and of

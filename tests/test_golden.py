@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.timekeys import parse_run_time, previous_hour
 from quotelake.operators import ingest, pairs, reports, rollup, versions
 from quotelake.schemas import QUOTE_RESPONSES
+from quotelake.sources.workspace import run_database
 
 UTC = dt.timezone.utc
 
@@ -192,7 +193,8 @@ def test_stream_late_sequence(spark):
     from quotelake.streaming import rollup as stream_rollup
 
     base = tempfile.mkdtemp(prefix="run-stream-")
-    schema = "time timestamp, coin string, currency string, high double, low double, open double, fetched_at timestamp"
+    schema = "time timestamp, coin string, currency string, high double, low double, open double, slot timestamp, fetched_at timestamp"
+    names = stream_rollup.RollupTables.of(run_database(spark, "late_sequence"))
     runs = [
         [("10:00", 10.0), ("10:01", 20.0), ("10:01", 20.0)],
         [("11:30", 1.0)],
@@ -200,18 +202,21 @@ def test_stream_late_sequence(spark):
         [("12:15", 2.0)],
         [("10:45", 999.0)],
     ]
-    out = os.path.join(base, "out")
     for i, bars in enumerate(runs):
         rows = [(f"2024-01-01 {t}:00", h, f"2024-01-01 12:{i:02d}:00") for t, h in bars]
         df = spark.createDataFrame(rows, "t string, high double, f string").select(
             F.col("t").cast("timestamp").alias("time"), F.lit("BTC").alias("coin"), F.lit("EUR").alias("currency"),
-            "high", F.col("high").alias("low"), F.col("high").alias("open"), F.col("f").cast("timestamp").alias("fetched_at"),
+            "high", F.col("high").alias("low"), F.col("high").alias("open"), F.col("f").cast("timestamp").alias("slot"), F.col("f").cast("timestamp").alias("fetched_at"),
         )
         df.coalesce(1).write.parquet(os.path.join(base, "src", f"part-{i:04d}"))
         stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(base, "src", "*"))
-        q = stream_rollup.start_hourly_rollup(spark, stream, out, os.path.join(base, "ck"))
-        q.awaitTermination()
-        emitted = spark.read.parquet(out).collect() if os.path.exists(os.path.join(out, "_spark_metadata")) else []
-        if i < 3:
-            assert emitted == []
-    assert [(str(r["time"]), r["avg_high_price"]) for r in emitted] == [("2024-01-01 10:00:00", 20.0)]
+        stream_rollup.start_hourly_rollup(spark, stream, names, os.path.join(base, "ck")).awaitTermination()
+        stored = [(str(r["time"]), r["avg_high_price"]) for r in spark.table(names.hourly).collect()]
+        assert stored == ([] if i < 3 else [("2024-01-01 10:00:00", 20.0)])
+    assert [(str(r["time"]), r["lateness"]) for r in spark.table(names.late).collect()] == [("2024-01-01 10:45:00", 300)]
+    # The same batch again, as after a stop, changes neither table.
+    again = spark.read.schema(schema).parquet(os.path.join(base, "src", "part-0004"))
+    stream_rollup.take_batch(again, 4, names)
+    assert spark.table(names.late).count() == 1 and spark.table(names.hourly).count() == 1
+    stream_rollup.close_open_hours(spark, names)
+    assert {str(r["time"])[11:13] for r in spark.table(names.hourly).collect()} == {"10", "11", "12"}

@@ -43,4 +43,4 @@ def test_only_the_fetch_runs_python(spark):
 def test_body_parsed_once_per_row(spark):
     root = os.path.join(data_root(), "sf0.01")
     plan = _plan(responses.latest_bar(spark, root))
-    assert plan.count("from_json(") == 1
+    assert plan.count("parseJson(") == 1

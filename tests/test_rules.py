@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from quotelake.functions import payload, timekeys
 from quotelake.operators.pairs import pair_list_check
+from quotelake.plans.ingest import land_responses
 from quotelake.plans.tables import backfill_minute_table
-from quotelake.sources import warehouse
+from quotelake.sources import lake as lake_store, warehouse
 from quotelake.sources.workspace import run_database
 
 BAR = '{"time": 1704103200, "high": 2.0, "low": 1.0, "open": 1.5}'
@@ -21,6 +22,7 @@ BODIES = [
     (f" {GOOD}\n", None),
     (GOOD.replace("1.5", '"1.5"'), None),
     (GOOD.replace("1704103200", "1704103200.0"), None),
+    (GOOD.replace('"Response"', '"Note": 1, "Note": 2, "Response"'), None),
     (GOOD + "{}", "malformed"),
     (GOOD + ", {}", "malformed"),
     (GOOD + "}", "malformed"),
@@ -39,7 +41,7 @@ def test_bodies(spark):
     rows = spark.createDataFrame([(i, b) for i, (b, _) in enumerate(BODIES)], "i int, body string")
     found = payload.gate(rows).select("i", "reason", payload.status().alias("status"), payload.bars()[0].alias("bar")).collect()
     assert {r.i: r.reason for r in found} == {i: reason for i, (_, reason) in enumerate(BODIES)}
-    assert {tuple(r.bar) for r in found if r.i < 4} == {(1704103200, 2.0, 1.0, 1.5)}
+    assert {tuple(r.bar) for r in found if r.i < 5} == {(1704103200, 2.0, 1.0, 1.5)}
     assert found[-1].status is None
 
 
@@ -105,3 +107,40 @@ def test_backfills_go_on_after_a_stop_and_pick_up_late_rows(spark, lake, monkeyp
     assert warehouse.read_minute(spark, table).count() == 11
     backfill_minute_table(spark, lake, table, hour(0), hour(11))
     assert warehouse.read_minute(spark, table).count() == 12
+
+
+def _answers(spark, rows):
+    """Made-up answers: id, coin and body, all for one slot."""
+    slot = F.timestamp_seconds(F.lit(1704103200))
+    return spark.createDataFrame(rows, "response_id bigint, coin string, body string").select(
+        "*", F.lit("EUR").alias("currency"), slot.alias("slot"), slot.alias("fetched_at")
+    )
+
+
+def test_bars_without_a_time_land_once(spark):
+    db = run_database(spark, "no_time")
+    answers = _answers(spark, [(1, "AAA", GOOD.replace('"time": 1704103200, ', ""))])
+    for _ in range(2):
+        land_responses(spark, answers, f"{db}.lake", f"{db}.quarantine")
+    assert [r["time"] for r in spark.table(f"{db}.lake").collect()] == [None]
+
+
+def test_an_incomplete_slot_is_quarantined_beside_the_reasons_of_its_answers(spark):
+    db = run_database(spark, "incomplete")
+    answers = _answers(spark, [(1, "AAA", GOOD), (2, "BBB", None)])
+    land_responses(spark, answers, f"{db}.lake", f"{db}.quarantine", complete_slots=answers.select("slot").limit(0))
+    found = {(r["response_id"], r["reason"]) for r in spark.table(f"{db}.quarantine").collect()}
+    assert found == {(1, "incomplete_slot"), (2, "incomplete_slot"), (2, "fetch_failed")}
+    assert spark.table(f"{db}.lake").isEmpty()
+
+
+def test_import_reads_the_hour_folders_asked_for_and_no_file_twice(spark, tmp_path):
+    bar = spark.sql("SELECT timestamp_seconds(1704103200) AS time, 2D AS high, 1D AS low, 1D AS open, 'AAA' AS coin, 'EUR' AS currency")
+    for hour in ("09", "10", "12"):
+        bar.coalesce(1).write.parquet(str(tmp_path / "raw" / "2024-01-01" / hour))
+    table = f"{run_database(spark, 'plain_folders')}.lake"
+    assert len(lake_store.hour_folders(spark, str(tmp_path), "2024-01-01/10", "2024-01-01/11")) == 1
+    for _ in range(2):
+        lake_store.import_minute_files(spark, str(tmp_path), table, "2024-01-01/10")
+        lake_store.import_minute_files(spark, str(tmp_path), table, "2024-01-02/00")
+    assert spark.table(table).count() == 2
