@@ -46,8 +46,12 @@ NEW_LETTERS = (
     (0x16100, 0x1611D), (0x16130, 0x16139), (0x16D40, 0x16D6C), (0x16D70, 0x16D79), (0x18CFF, 0x18CFF), (0x1CCF0, 0x1CCF9),
     (0x1E5D0, 0x1E5ED), (0x1E5F0, 0x1E5FA),
 )
-#: Capitals among them, with their small letters.
-NEW_CAPITALS = {0x1C89: 0x1C8A, 0xA7CB: 0x0264, 0xA7CC: 0xA7CD, 0xA7DA: 0xA7DB, 0xA7DC: 0x019B} | {c: c + 0x20 for c in range(0x10D50, 0x10D66)}
+#: New capitals with their small letters; the library knows those of Unicode 17.0 too.
+NEW_CAPITALS = (
+    {0x1C89: 0x1C8A, 0xA7CB: 0x0264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF, 0xA7D2: 0xA7D3, 0xA7D4: 0xA7D5, 0xA7DA: 0xA7DB, 0xA7DC: 0x019B}
+    | {c: c + 0x20 for c in range(0x10D50, 0x10D66)}
+    | {c: c + 0x1B for c in range(0x16EA0, 0x16EB9)}
+)
 #: Closes every word of the automaton; this byte does not occur in UTF-8.
 END = b"\xff"
 #: Characters looked up together, and the longest word compiled, in bytes.

@@ -5,16 +5,18 @@ m characters may differ by an error budget of k edits. Cut into k + 1 pieces,
 at least one piece must occur unchanged in any passage within that budget, so
 an automaton over all pieces finds every candidate in one pass over a text.
 Each candidate window is then measured with Myers' bit-parallel edit distance.
+Items too short for edits, such as a plain question, are found word by word.
 
 Items are sent to the executors in blocks of bounded size; a larger benchmark
-takes more passes over the documents, not more memory.
+takes more passes over the documents, not more memory. The result of a pass is
+written to the shared folder before the next one.
 """
 
 from __future__ import annotations
 
 import dataclasses
 import string
-from collections.abc import Callable
+from collections.abc import Iterator
 from functools import cached_property, reduce
 
 import ahocorasick
@@ -22,10 +24,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm.common import read_table
+from quotelake.llm.common import read_table, stored
 
 #: Bytes that do not count: ASCII white space, punctuation and control characters.
 IGNORED = bytes(b for b in range(128) if chr(b) not in string.ascii_letters + string.digits)
+SPACED = bytes(32 if b in IGNORED else b for b in range(256))
 #: Characters of benchmark text in one block.
 BLOCK_CHARS = 4_000_000
 
@@ -37,6 +40,12 @@ def squeezed(text: str | None) -> str:
     return (text or "").lower().encode("utf-8", "surrogatepass").translate(None, IGNORED).decode("latin-1")
 
 
+def spaced(text: str | None) -> str:
+    """The words of a text in lower case, without ignored characters, with one space before and after each."""
+    words = (text or "").lower().encode("utf-8", "surrogatepass").translate(SPACED).split()
+    return f" {b' '.join(words).decode('latin-1')} "
+
+
 def least_distance(pattern: str, text: str, limit: int) -> int:
     """Least edit distance between ``pattern`` and any part of ``text``, ``limit`` + 1 if it is greater.
 
@@ -65,9 +74,10 @@ def least_distance(pattern: str, text: str, limit: int) -> int:
 
 @dataclasses.dataclass
 class ItemFinder:
-    """Finds the ``items`` (id, squeezed text) within ``error_rate`` edits per character."""
+    """Finds the ``items`` (id, squeezed text) within ``error_rate`` edits per character, and the ``short`` ones (id, spaced text) unchanged."""
 
     items: list[tuple[int, str]]
+    short: list[tuple[int, str]]
     error_rate: float
 
     def budget(self, item: str) -> int:
@@ -87,19 +97,28 @@ class ItemFinder:
         automaton.make_automaton()
         return automaton
 
+    @cached_property
+    def phrases(self) -> ahocorasick.Automaton:
+        names: dict[str, list[int]] = {}
+        for name, item in self.short:
+            names.setdefault(item, []).append(name)
+        automaton = ahocorasick.Automaton()
+        for item, found in names.items():
+            automaton.add_word(item, found)
+        automaton.make_automaton()
+        return automaton
+
     def __getstate__(self) -> dict:
-        return {"items": self.items, "error_rate": self.error_rate}
+        return {"items": self.items, "short": self.short, "error_rate": self.error_rate}
 
     def find(self, text: str | None) -> list[dict]:
         """Items in the text with their distances, by id."""
+        found = {name: 0 for _, names in self.phrases.iter(spaced(text)) for name in names} if self.short else {}
         text = squeezed(text)
-        if not self.items or not text:
-            return []
         starts: dict[int, set[int]] = {}
-        for end, uses in self.pieces.iter(text):
+        for end, uses in self.pieces.iter(text) if self.items and text else ():
             for number, b in uses:
                 starts.setdefault(number, set()).add(end + 1 - b)
-        found = {}
         for number, places in starts.items():
             name, item = self.items[number]
             budget = self.budget(item)
@@ -117,47 +136,48 @@ class ItemFinder:
         return [{"item_id": k, "distance": v} for k, v in sorted(found.items())]
 
 
-def item_blocks(items: DataFrame, least_chars: int):
-    """Squeezed items, ``BLOCK_CHARS`` at a time; items without an id or below ``least_chars`` are left out."""
+def finders(items: DataFrame, error_rate: float, least_chars: int, least_words: int) -> Iterator[ItemFinder]:
+    """A finder for each ``BLOCK_CHARS`` characters of items, one at least; items without an id are left out."""
     usable = items.where("item_id is not null and text is not null").select("item_id", "text").distinct()
     total = usable.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = -(-total // BLOCK_CHARS)
+    blocks = max(1, -(-total // BLOCK_CHARS))
     for block in range(blocks):
         rows = usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        texts = sorted((r["item_id"], squeezed(r["text"])) for r in rows)
-        yield [(i, t) for i, t in texts if len(t) >= least_chars]
+        texts = sorted((r["item_id"], r["text"]) for r in rows)
+        long = [(i, t) for i, t in ((i, squeezed(t)) for i, t in texts) if len(t) >= least_chars]
+        short = [(i, spaced(t)) for i, t in texts if len(squeezed(t)) < least_chars and len(spaced(t).split()) >= least_words]
+        yield ItemFinder(long, short, error_rate)
 
 
-def searches(items: DataFrame, error_rate: float, least_chars: int) -> list[Callable[[str], Column]]:
-    """For each block of items, the function from a text column to the matches in it; at least one."""
+def search(finder: ItemFinder) -> Column:
+    """The matches in the column ``text``."""
     kind = pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int32())]))
 
-    def search(finder: ItemFinder) -> Callable[[str], Column]:
-        @F.arrow_udf(MATCHES)
-        def found(texts: pa.Array) -> pa.Array:
-            return pa.array([finder.find(t) for t in texts.to_pylist()], kind)
+    @F.arrow_udf(MATCHES)
+    def found(texts: pa.Array) -> pa.Array:
+        return pa.array([finder.find(t) for t in texts.to_pylist()], kind)
 
-        return found
-
-    return [search(ItemFinder(block, error_rate)) for block in item_blocks(items, least_chars)] or [search(ItemFinder([], error_rate))]
+    return found("text")
 
 
 def benchmark_matches(
-    docs: DataFrame, items: DataFrame, error_rate: float = 0.05, least_chars: int = 30
+    docs: DataFrame, items: DataFrame, error_rate: float = 0.05, least_chars: int = 30, least_words: int = 5
 ) -> DataFrame:
     """``docs`` with ``item_id, distance`` for each benchmark item found in a row's text.
 
     Rows without a match are left out, a row with several matches repeats. All
     texts are searched whole. Items of fewer than ``least_chars`` letters and
-    digits say nothing about where a text comes from and are not searched for;
-    null and empty texts match nothing.
+    digits have to occur word by word; with fewer than ``least_words`` words they
+    say nothing about where a text comes from and are not searched for. Null and
+    empty texts match nothing, and columns already called ``item_id`` or
+    ``distance`` are replaced.
     """
-
-    def search(found: Callable[[str], Column]) -> DataFrame:
-        matched = docs.withColumn("_match", F.explode(found("text")))
-        return matched.withColumns({"item_id": F.col("_match.item_id"), "distance": F.col("_match.distance")}).drop("_match")
-
-    return reduce(DataFrame.unionByName, map(search, searches(items, error_rate, least_chars)))
+    parts: list[DataFrame] = []
+    for finder in finders(items, error_rate, least_chars, least_words):
+        parts[-1:] = map(stored, parts[-1:])
+        matched = docs.withColumn("_match", F.explode(search(finder)))
+        parts.append(matched.withColumns({"item_id": F.col("_match.item_id"), "distance": F.col("_match.distance")}).drop("_match"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,8 +186,13 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     return benchmark_matches(docs, read_table(spark, folder, "benchmark")).select("doc_id", "item_id", "distance")
 
 
-def without_benchmark(docs: DataFrame, items: DataFrame, error_rate: float = 0.05, least_chars: int = 30) -> DataFrame:
-    """``docs`` without the rows whose own text holds a benchmark item, whatever their ids."""
-    for found in searches(items, error_rate, least_chars):
-        docs = docs.where(F.size(found("text")) == 0)
+def without_benchmark(
+    docs: DataFrame, items: DataFrame, error_rate: float = 0.05, least_chars: int = 30, least_words: int = 5
+) -> DataFrame:
+    """``docs`` without the rows whose own text holds a benchmark item, whatever their ids.
+
+    Items count as for :func:`benchmark_matches`.
+    """
+    for number, finder in enumerate(finders(items, error_rate, least_chars, least_words)):
+        docs = (stored(docs) if number else docs).where(F.size(search(finder)) == 0)
     return docs

@@ -43,7 +43,7 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     have equal fingerprints, repeated rows stay repeated, and ids may be null. A
     null or empty text, or one of white space only, has fingerprint 0.
     """
-    words = F.split(F.lower(F.btrim(F.coalesce("text", F.lit("")), F.lit(" \\t\\n\\x0b\\f\\r"))), "[ \\t-\\r]+")
+    words = F.split(F.lower(F.btrim(F.coalesce("text", F.lit("")), F.lit(" \t\n\x0b\f\r"))), r"[ \t-\r]+")
     split = docs.select(F.monotonically_increasing_id().alias("_row"), "doc_id", words.alias("_words"))
     # The last word forms a pair with nothing, so a single word is a term too.
     pairs = split.select("_row", "doc_id", F.inline(F.arrays_zip(F.col("_words").alias("a"), F.slice("_words", 2, F.size("_words")).alias("b"))))
