@@ -9,13 +9,15 @@ extensions by a word, with no table to look them up in and only the phrases on
 the way to the current one in memory.
 
 A phrase is frequent only if its parts are. So words are counted first, then
-pairs of frequent words, then longer phrases made of frequent pairs. What is
-frequent is told to the executors by a filter of fixed size: it lets some other
-phrases pass, which are counted and then left out, and never stops a frequent one.
+pairs of frequent words, both by short codes that several may share, and at last
+the phrases themselves that consist of such words and pairs. What may be
+frequent is told to the executors by filters of fixed size. They let some other
+phrases pass, which are counted and then left out, and never stop a frequent one.
 """
 
 from __future__ import annotations
 
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
@@ -35,15 +37,15 @@ from quotelake.llm.common import read_table, stored
 BREAKS = b",;:!?\n\x0b\x0c\r"
 PIECES = bytes.maketrans(BREAKS, b"." * len(BREAKS))
 LONGEST = 4
-#: Bits of the filter of frequent phrases, 8 MB whatever the size of the corpus.
+#: Bits of a filter of frequent words or pairs, 8 MB whatever the size of the corpus.
 FILTER_BITS = 1 << 26
+#: Codes that words and pairs are first counted by; a multiple of the bits of the filter.
+CODES = 1 << 40
 #: Words counted together, which bounds the memory of a task.
-BLOCK_WORDS = 4_000_000
+BLOCK_WORDS = 1_000_000
 #: Parts in which the best phrases of one language are first sorted.
 PARTS = 64
 
-COUNTS = "lang string, phrase string, n bigint"
-
 
 def split_words(text: str | None) -> list[bytes]:
     """Words in lower case (A-Z only), with a full stop wherever a phrase has to end."""
@@ -66,23 +68,12 @@ def passes(frequent: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (frequent[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def phrase_filter(phrases: DataFrame) -> np.ndarray:
-    """Filter that lets the words or word pairs ``phrases`` (lang, phrase) of one size pass."""
-
-    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            by_lang = defaultdict(list)
-            for lang, phrase in zip(*(batch.column(i).to_pylist() for i in (0, 1)), strict=True):
-                by_lang[lang].append(phrase.encode("utf-8", "surrogatepass").split(b" "))
-            for lang, found in by_lang.items():
-                parts = [word_hashes(lang, list(words)) for words in zip(*found, strict=True)]
-                place = (parts[0] if len(parts) == 1 else pair_hashes(*parts)) % np.uint64(FILTER_BITS)
-                cell, bit = place >> np.uint64(6), np.uint64(1) << (place & np.uint64(63))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(cell.astype(np.int64)), pa.array(bit.view(np.int64))], names=["cell", "bits"]
-                )
-
-    marked = phrases.select("lang", "phrase").mapInArrow(cells, "cell bigint, bits bigint")
+def filter_of(counts: DataFrame, least: int) -> np.ndarray:
+    """Filter that lets the words or pairs pass whose code was counted ``least`` times."""
+    place = F.col("code") % FILTER_BITS
+    marked = counts.where(F.col("n") >= least).select(
+        F.shiftright(place, 6).alias("cell"), F.expr(f"shiftleft(1L, cast(code % {FILTER_BITS} % 64 as int))").alias("bits")
+    )
     # One row per used cell of the filter: a million at most.
     rows = marked.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
     out = np.zeros(FILTER_BITS // 64, np.uint64)
@@ -96,9 +87,10 @@ class Block:
     def __init__(self, lang: str, texts: list[str | None]) -> None:
         numbers: defaultdict[bytes, int] = defaultdict(count().__next__)
         numbers[b"."]
-        words = [w for text in texts for w in split_words(text)]
-        self.lang, self.at = lang, np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
-        self.words = list(numbers)
+        at = array("q")
+        for text in texts:
+            at.extend(map(numbers.__getitem__, split_words(text)))
+        self.lang, self.at, self.words = lang, np.frombuffer(at, np.int64), list(numbers)
 
     def counts(self, starts: np.ndarray, size: int, codes: np.ndarray) -> pa.RecordBatch:
         """Counts of the phrases of ``size`` words at ``starts``, told apart by their codes."""
@@ -110,38 +102,46 @@ class Block:
             [pa.array([self.lang] * len(n), pa.string()), phrase, pa.array(n)], names=["lang", "phrase", "n"]
         )
 
-    def word_counts(self) -> Iterator[pa.RecordBatch]:
-        """Counts of single words, and of all words under a null phrase."""
-        starts = np.flatnonzero(self.at)
-        yield self.counts(starts, 1, self.at[starts])
-        total = [pa.array([self.lang], pa.string()), pa.array([None], pa.string()), pa.array([len(starts)], pa.int64())]
-        yield pa.RecordBatch.from_arrays(total, names=["lang", "phrase", "n"])
-
-    def pair_counts(self, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """Counts of pairs of frequent words."""
-        known = passes(frequent, word_hashes(self.lang, self.words))
+    def codes(self, words: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+        """Counts by code of single words or, given the filter of frequent words, of pairs of them."""
+        hashes = word_hashes(self.lang, self.words)
+        if words is None:
+            code, n = hashes[1:] % np.uint64(CODES), np.bincount(self.at, minlength=len(self.words))[1:]
+        else:
+            known = passes(words, hashes)
+            known[0] = False
+            good = known[self.at]
+            starts = np.flatnonzero(good[:-1] & good[1:])
+            pairs = pair_hashes(hashes[self.at[starts]], hashes[self.at[starts + 1]])
+            code, n = np.unique(pairs % np.uint64(CODES), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(code.astype(np.int64)), pa.array(n.astype(np.int64))], names=["code", "n"])
+
+    def phrases(self, words: np.ndarray, pairs: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Counts of words, and of phrases of two to four words in which all pairs are frequent; of all words under a null phrase."""
+        hashes = word_hashes(self.lang, self.words)
+        known = passes(words, hashes)
         known[0] = False
-        good = known[self.at]
-        starts = np.flatnonzero(good[:-1] & good[1:])
-        yield self.counts(starts, 2, self.at[starts] * len(self.words) + self.at[starts + 1])
-
-    def longer_counts(self, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """Counts of phrases of three and four words in which all pairs are frequent."""
-        hashes = word_hashes(self.lang, self.words)[self.at]
-        good = passes(frequent, pair_hashes(hashes[:-1], hashes[1:])) & (self.at[:-1] > 0) & (self.at[1:] > 0)
+        one = np.flatnonzero(known[self.at])
+        yield self.counts(one, 1, self.at[one])
+        total = [pa.array([self.lang], pa.string()), pa.array([None], pa.string()), pa.array([np.count_nonzero(self.at)], pa.int64())]
+        yield pa.RecordBatch.from_arrays(total, names=["lang", "phrase", "n"])
+        spread = hashes[self.at]
+        good = passes(pairs, pair_hashes(spread[:-1], spread[1:])) & known[self.at[:-1]] & known[self.at[1:]]
         good = np.r_[good, False, False, False]
         pair = np.zeros(len(good), np.int64)
-        pairs = np.flatnonzero(good)
-        pair[pairs] = np.unique(self.at[pairs] * len(self.words) + self.at[pairs + 1], return_inverse=True)[1]
-        three = pairs[good[pairs + 1]]
+        two = np.flatnonzero(good)
+        codes = self.at[two] * len(self.words) + self.at[two + 1]
+        yield self.counts(two, 2, codes)
+        pair[two] = np.unique(codes, return_inverse=True)[1]
+        three = two[good[two + 1]]
         yield self.counts(three, 3, pair[three] * len(self.words) + self.at[three + 2])
         four = three[good[three + 2]]
-        yield self.counts(four, 4, pair[four] * (len(pairs) + 1) + pair[four + 2])
+        yield self.counts(four, 4, pair[four] * (len(two) + 1) + pair[four + 2])
 
 
-def counted(docs: DataFrame, kind: str, frequent: np.ndarray | None = None) -> DataFrame:
-    """Counts over all texts by one of the methods of :class:`Block`."""
-    given = () if frequent is None else (docs.sparkSession.sparkContext.broadcast(frequent),)
+def counted(docs: DataFrame, kind: str, keys: str, *filters: np.ndarray) -> DataFrame:
+    """Counts ``n`` over all texts by one of the methods of :class:`Block`, added up by ``keys``."""
+    given = [docs.sparkSession.sparkContext.broadcast(f) for f in filters]
 
     def count_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,7 +157,8 @@ def counted(docs: DataFrame, kind: str, frequent: np.ndarray | None = None) -> D
                 yield from getattr(Block(lang, texts), kind)(*(g.value for g in given))
 
     named = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    return named.mapInArrow(count_all, COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    counts = named.mapInArrow(count_all, f"{keys}, n bigint")
+    return counts.groupBy(counts.columns[:-1]).agg(F.sum("n").alias("n"))
 
 
 def along(phrases: DataFrame, backwards: bool, parts: str, longer: str) -> DataFrame:
@@ -198,11 +199,11 @@ def lowest_score(n: int, before: list[int], after: list[int]) -> dict[str, int]:
 
 def frequent_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     """Phrases of one to four words that occur ``least`` times, and the number of words of each language."""
-    words = stored(counted(docs, "word_counts").where((F.col("n") >= least) | F.col("phrase").isNull()))
-    single = words.where("phrase is not null")
-    pairs = stored(counted(docs, "pair_counts", phrase_filter(single)).where(F.col("n") >= least))
-    longer = counted(docs, "longer_counts", phrase_filter(pairs)).where(F.col("n") >= least)
-    return stored(single.union(pairs).union(longer)), words.where("phrase is null").select("lang", F.col("n").alias("total"))
+    words = filter_of(counted(docs, "codes", "code bigint"), least)
+    pairs = filter_of(counted(docs, "codes", "code bigint", words), least)
+    counts = counted(docs, "phrases", "lang string, phrase string", words, pairs)
+    found = stored(counts.where((F.col("n") >= least) | F.col("phrase").isNull()))
+    return found.where("phrase is not null"), found.where("phrase is null").select("lang", F.col("n").alias("total"))
 
 
 def collocations(docs: DataFrame, least: int = 30, most: int = 2000, covered: int = 80) -> DataFrame:
