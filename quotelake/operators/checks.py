@@ -18,6 +18,7 @@ from quotelake.functions.timekeys import (
 NULL_PRICE = "null_price"
 NONPOSITIVE_PRICE = "nonpositive_price"
 HIGH_BELOW_LOW = "high_below_low"
+NOT_FINITE = "not_finite"
 
 
 def _whole_units(micros, unit: int):
@@ -35,6 +36,12 @@ def price_fault() -> Column:
     )
 
 
+def bar_fault() -> Column:
+    """As :func:`price_fault`, for prices that may also be infinite or not a number."""
+    odd = [F.isnan(c) | (F.abs(c) == float("inf")) for c in ("high", "low", "open")]
+    return F.when(odd[0] | odd[1] | odd[2], F.lit(NOT_FINITE)).otherwise(price_fault())
+
+
 def bar_quality_check(lake: DataFrame) -> DataFrame:
     """Landed bars whose prices cannot be right, with the first failing reason."""
     flagged = lake.withColumn("reason", price_fault()).where(F.col("reason").isNotNull())

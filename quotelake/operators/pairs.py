@@ -17,6 +17,11 @@ def tidy(text: Column) -> Column:
     return F.upper(F.regexp_replace(text, r"^\s+|\s+$", ""))
 
 
+def market_symbol(text: Column) -> Column:
+    """The symbol that all spellings of a coin or currency share: upper case, no white space of any script around it."""
+    return F.upper(F.regexp_replace(text, r"(?U)^\s+|\s+\z", ""))
+
+
 def pair_list_check(pairs: DataFrame) -> DataFrame:
     """One row per listing and issue: ``untidy_text`` and ``duplicate_listing``.
 

@@ -53,6 +53,33 @@ def price_changes(hourly: DataFrame, hours: int = 24, price_col: str = "avg_open
     )
 
 
+def return_correlation(hourly: DataFrame) -> DataFrame:
+    """Correlation of the hourly price changes of every two coins quoted in one currency.
+
+    A change needs a finite price above zero at an hour and exactly one hour
+    earlier. Two coins have a row if they share two hours or more with a change;
+    the correlation is null if either coin's changes are all equal. The pairings of
+    each hour are counted where they arise, so only one row per pair and task is shuffled.
+    """
+    def sound(price: str) -> F.Column:
+        return (F.col(price) > 0) & (F.col(price) < float("inf"))
+
+    changes = price_changes(hourly, hours=1).where(sound("price") & sound("earlier_price")).select(
+        "time", "currency", "coin", (F.try_divide("price", "earlier_price") - 1).alias("change")
+    )
+    a, b = (changes.withColumnsRenamed({"coin": f"coin_{x}", "change": f"_{x}"}) for x in "ab")
+    pairs = a.join(b, ["time", "currency"]).where("coin_a < coin_b").groupBy("currency", "coin_a", "coin_b").agg(
+        F.count(F.lit(1)).alias("hours"),
+        # Spark's own corr fails on equal changes, whose deviation is zero.
+        F.try_divide(F.covar_pop("_a", "_b"), F.stddev_pop("_a") * F.stddev_pop("_b")).alias("_corr"),
+        ((F.min("_a") < F.max("_a")) & (F.min("_b") < F.max("_b"))).alias("_varied"),
+    )
+    within = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("_corr")))
+    return pairs.where("hours >= 2").select(
+        "currency", "coin_a", "coin_b", "hours", F.when(F.col("_varied"), within).alias("correlation")
+    )
+
+
 def _ceil_hour(ts: F.Column) -> F.Column:
     return F.when(hour_floor(ts) < ts, hour_floor(ts) + _hour()).otherwise(hour_floor(ts))
 

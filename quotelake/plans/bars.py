@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from quotelake.functions import timekeys
 from quotelake.operators import checks, gaps, prices, reports, rollup, versions
+from quotelake.operators.pairs import market_symbol
 from quotelake.plans import params
 from quotelake.schemas import MINUTE_BAR
-from quotelake.sources import tables
+from quotelake.sources import tables, warehouse
 from quotelake.sources.lake import insert_rows
 from quotelake.sources.workspace import run_database
 
@@ -87,7 +88,10 @@ def lake_key_versions(spark: SparkSession, root: str) -> DataFrame:
 def bar_quality_check(spark: SparkSession, root: str) -> DataFrame:
     """Landed bars whose prices cannot be right, written to a quarantine table with the reason."""
     flagged = checks.bar_quality_check(tables.lake_bars(spark, root))
-    table = f"{run_database(spark, 'bar_quality_check')}.bar_quarantine"
+    return _quarantined(spark, flagged, f"{run_database(spark, 'bar_quality_check')}.bar_quarantine")
+
+
+def _quarantined(spark: SparkSession, flagged: DataFrame, table: str) -> DataFrame:
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} (time TIMESTAMP, coin STRING, currency STRING, "
         "fetched_at TIMESTAMP, high DOUBLE, low DOUBLE, open DOUBLE, reason STRING, day DATE) "
@@ -100,6 +104,23 @@ def bar_quality_check(spark: SparkSession, root: str) -> DataFrame:
     return spark.table(table).select(*flagged.columns)
 
 
+def clean_minute_table(spark: SparkSession, root: str) -> DataFrame:
+    """One bar per market and minute, whatever the market's spelling, without impossible bars.
+
+    Those are set aside in a quarantine table before versions are chosen, so a
+    faulty late version never hides a sound earlier one.
+    """
+    db = run_database(spark, "clean_minute_table")
+    judged = tables.lake_bars(spark, root).withColumn("reason", checks.bar_fault())
+    set_aside = judged.where("reason IS NOT NULL").select(
+        "time", "coin", "currency", "fetched_at", "high", "low", "open", "reason"
+    )
+    _quarantined(spark, set_aside, f"{db}.bar_quarantine")
+    tidy = judged.where("reason IS NULL").withColumns({c: market_symbol(F.col(c)) for c in ("coin", "currency")})
+    warehouse.create_minute_table_from(spark, versions.latest_version(tidy, carry=()), f"{db}.minute")
+    return warehouse.read_minute(spark, f"{db}.minute")
+
+
 def price_candles(spark: SparkSession, root: str, minutes: int = 60) -> DataFrame:
     """Opening, highest and lowest price per pair and candle."""
     return prices.price_candles(tables.lake_bars(spark, root), minutes)
@@ -232,6 +253,18 @@ FROM lake_bars
 WHERE high IS NULL OR low IS NULL OR open IS NULL OR high <= 0 OR low <= 0 OR open <= 0 OR high < low
 """
 
+#: The last-written sound bar per tidy market and minute.
+CLEAN_MINUTES_SQL = r"""
+WITH t AS (
+  SELECT * REPLACE (upper(regexp_replace(coin, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS coin,
+                    upper(regexp_replace(currency, '^[\s\pZ]+|[\s\pZ]+$', '', 'g')) AS currency)
+  FROM lake_bars WHERE isfinite(high) AND isfinite(low) AND isfinite(open) AND low > 0 AND open > 0 AND high >= low
+), v AS (
+  SELECT *, row_number() OVER (PARTITION BY coin, currency, time ORDER BY fetched_at DESC, high DESC, low DESC, open DESC) AS rn
+  FROM t)
+SELECT time, high, low, open, coin, currency, CAST(time AS DATE) AS dt FROM v WHERE rn = 1
+"""
+
 #: Hourly candles of the latest versions of all bars with sound prices.
 HOURLY_CANDLES_SQL = """
 SELECT date_trunc('hour', time) AS time, coin, currency, arg_min(open, time) AS open, max(high) AS high,

@@ -38,6 +38,11 @@ def price_changes(spark: SparkSession, root: str, hours: int = 24) -> DataFrame:
     return prices.price_changes(tables.hourly_history(spark, root), hours)
 
 
+def return_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Which coins move together: correlation of hourly price changes per currency."""
+    return prices.return_correlation(tables.hourly_history(spark, root))
+
+
 def hourly_price_series(spark: SparkSession, root: str, start: DateLike = None, end: DateLike = None) -> DataFrame:
     """Tile 4: hourly price of each pair over time, ordered by pair and time."""
     return reports.hourly_price_series(tables.hourly_history(spark, root), start, end)
@@ -186,6 +191,18 @@ SELECT DISTINCT a.pair_id, a.coin, a.currency, 'duplicate_listing' FROM t a JOIN
  AND a.added_at < b.e AND b.added_at < a.e AND a.added_at < a.e AND b.added_at < b.e
 """
 
+#: Correlation of hourly changes over the hours that two coins share.
+RETURN_CORRELATION_SQL = """
+WITH p AS (SELECT time, coin, currency, avg(avg_open_price) AS price FROM hourly_history GROUP BY ALL),
+c AS (SELECT p.time, p.coin, p.currency, p.price / e.price - 1 AS change
+  FROM p JOIN p e ON e.coin = p.coin AND e.currency = p.currency AND e.time = p.time - INTERVAL 1 HOUR
+  WHERE p.price > 0 AND isfinite(p.price) AND e.price > 0 AND isfinite(e.price))
+SELECT a.currency, a.coin AS coin_a, b.coin AS coin_b, count(*) AS hours,
+  CASE WHEN min(a.change) < max(a.change) AND min(b.change) < max(b.change) THEN corr(a.change, b.change) END AS correlation
+FROM c a JOIN c b ON a.time = b.time AND a.currency = b.currency AND a.coin < b.coin
+GROUP BY ALL HAVING count(*) >= 2
+"""
+
 #: Price of every stored hour, that of a day earlier and the change.
 PRICE_CHANGES_SQL = """
 WITH p AS (SELECT time, coin, currency, avg(avg_open_price) AS price FROM hourly_history GROUP BY ALL)

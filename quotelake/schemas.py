@@ -87,6 +87,27 @@ RUN_REQUESTS = _struct(
     ("requested_at", T.TimestampType()),
 )
 
+#: The pair list of the live schedule.
+TRACKED_PAIRS = _struct(
+    ("listing_id", T.LongType()),
+    ("coin", T.StringType()),
+    ("currency", T.StringType()),
+    ("added_at", T.TimestampType()),
+    ("removed_at", T.TimestampType()),
+)
+
+#: Recorded answers of the quote service, by the minute and URL they were asked for.
+SERVICE_ANSWERS = _struct(
+    ("answer_id", T.LongType()),
+    ("slot", T.TimestampType()),
+    ("url", T.StringType()),
+    ("attempt", T.IntegerType()),
+    ("answered_at", T.TimestampType()),
+    ("status_code", T.IntegerType()),
+    ("body", T.StringType()),
+    ("error", T.StringType()),
+)
+
 #: What the quarantine of rejected responses holds.
 QUARANTINE = _struct(
     ("response_id", T.LongType()),
@@ -104,4 +125,6 @@ TABLES = {
     "lake_bars": LAKE_STORED,
     "hourly_history": HOURLY,
     "run_requests": RUN_REQUESTS,
+    "tracked_pairs": TRACKED_PAIRS,
+    "service_answers": SERVICE_ANSWERS,
 }

@@ -60,11 +60,14 @@ def _ordered_for_write(rows: DataFrame, partition_cols: list[str], order_cols: l
 
 
 def insert_rows(spark: SparkSession, rows: DataFrame, table: str, columns: list[str],
-                partition_cols: list[str], order_cols: list[str]) -> None:
-    """Append rows to a partitioned catalog table, range-partitioned and ordered."""
+                partition_cols: list[str], order_cols: list[str], replace: bool = False) -> None:
+    """Append rows to a partitioned catalog table, range-partitioned and ordered.
+
+    With ``replace`` they take the place of what their partitions hold; others stay untouched.
+    """
     ordered = _ordered_for_write(rows.select(*columns), partition_cols, order_cols)
-    with session_conf(spark, parquet_write_settings()):
-        ordered.write.insertInto(table, overwrite=False)
+    with session_conf(spark, parquet_write_settings() | {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        ordered.write.insertInto(table, overwrite=replace)
 
 
 def _touched(existing: DataFrame, incoming: DataFrame, partition_cols: list[str]) -> DataFrame:

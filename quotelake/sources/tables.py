@@ -35,3 +35,12 @@ def hourly_history(spark: SparkSession, root: str) -> DataFrame:
 
 def run_requests(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "run_requests")
+
+
+def tracked_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """The live schedule's pair list in the columns of ``pairs``."""
+    return read_table(spark, root, "tracked_pairs").withColumnRenamed("listing_id", "pair_id")
+
+
+def service_answers(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "service_answers")

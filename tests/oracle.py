@@ -10,7 +10,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["pairs", "quote_responses", "lake_bars", "hourly_history", "run_requests"]
+TABLES = ["pairs", "quote_responses", "lake_bars", "hourly_history", "run_requests", "tracked_pairs", "service_answers"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

@@ -42,6 +42,7 @@ CASES = [
     (bars.price_candles, bars.HOURLY_CANDLES_SQL),
     (bars.stale_pairs, bars.STALE_PAIRS_SQL),
     (reports.price_changes, reports.PRICE_CHANGES_SQL),
+    (reports.return_correlation, reports.RETURN_CORRELATION_SQL),
     (bars.misfiled_bars, bars.MISFILED_SQL),
     (bars.lake_folder_stats, bars.FOLDER_STATS_SQL),
     (bars.missing_minutes, bars.MISSING_MINUTES_SQL),
