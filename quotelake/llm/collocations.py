@@ -9,8 +9,9 @@ extensions by a word, with no table to look them up in and only the phrases on
 the way to the current one in memory.
 
 A phrase is frequent only if its parts are. So words are counted first, then
-pairs of frequent words, both by short codes that several may share, and at last
-the phrases themselves that consist of such words and pairs. What may be
+pairs of frequent words, then three words in which both pairs are frequent, all
+by short codes that several may share, and at last the phrases themselves that
+consist of such parts. What may be
 frequent is told to the executors by filters of fixed size. They let some other
 phrases pass, which are counted and then left out, and never stop a frequent one.
 """
@@ -102,40 +103,47 @@ class Block:
             [pa.array([self.lang] * len(n), pa.string()), phrase, pa.array(n)], names=["lang", "phrase", "n"]
         )
 
-    def codes(self, words: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
-        """Counts by code of single words or, given the filter of frequent words, of pairs of them."""
-        hashes = word_hashes(self.lang, self.words)
-        if words is None:
-            code, n = hashes[1:] % np.uint64(CODES), np.bincount(self.at, minlength=len(self.words))[1:]
-        else:
-            known = passes(words, hashes)
-            known[0] = False
-            good = known[self.at]
+    def frequent(self, words: np.ndarray, pairs: np.ndarray | None = None, triples: np.ndarray | None = None) -> list[np.ndarray]:
+        """Places where one, two and three words start that may be frequent as far as the filters tell, each with its hashes."""
+        hashes = word_hashes(self.lang, self.words)[self.at]
+        good = passes(words, hashes) & (self.at != 0)
+        out = [np.flatnonzero(good), hashes]
+        for shorter, known in ((1, pairs), (2, triples)):
+            # Both shorter phrases within the longer one have to be frequent.
             starts = np.flatnonzero(good[:-1] & good[1:])
-            pairs = pair_hashes(hashes[self.at[starts]], hashes[self.at[starts + 1]])
-            code, n = np.unique(pairs % np.uint64(CODES), return_counts=True)
+            longer = np.zeros(len(good), np.uint64)
+            longer[starts] = pair_hashes(out[-1][starts], hashes[starts + shorter])
+            if known is not None:
+                starts = starts[passes(known, longer[starts])]
+            out += [starts, longer]
+            if known is None:
+                break
+            good = np.zeros(len(good), bool)
+            good[starts] = True
+        return out
+
+    def codes(self, *filters: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Counts by code of single words or, given filters of frequent phrases up to some length, of those longer by a word."""
+        if filters:
+            starts, hashes = self.frequent(*filters)[-2:]
+            code, n = np.unique(hashes[starts] % np.uint64(CODES), return_counts=True)
+        else:
+            hashes = word_hashes(self.lang, self.words)
+            code, n = hashes[1:] % np.uint64(CODES), np.bincount(self.at, minlength=len(self.words))[1:]
         yield pa.RecordBatch.from_arrays([pa.array(code.astype(np.int64)), pa.array(n.astype(np.int64))], names=["code", "n"])
 
-    def phrases(self, words: np.ndarray, pairs: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """Counts of words, and of phrases of two to four words in which all pairs are frequent; of all words under a null phrase."""
-        hashes = word_hashes(self.lang, self.words)
-        known = passes(words, hashes)
-        known[0] = False
-        one = np.flatnonzero(known[self.at])
+    def phrases(self, *filters: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Counts of phrases of one to four words whose parts up to three words may be frequent; of all words under a null phrase."""
+        one, _, two, _, three, _ = self.frequent(*filters)
         yield self.counts(one, 1, self.at[one])
         total = [pa.array([self.lang], pa.string()), pa.array([None], pa.string()), pa.array([np.count_nonzero(self.at)], pa.int64())]
         yield pa.RecordBatch.from_arrays(total, names=["lang", "phrase", "n"])
-        spread = hashes[self.at]
-        good = passes(pairs, pair_hashes(spread[:-1], spread[1:])) & known[self.at[:-1]] & known[self.at[1:]]
-        good = np.r_[good, False, False, False]
-        pair = np.zeros(len(good), np.int64)
-        two = np.flatnonzero(good)
         codes = self.at[two] * len(self.words) + self.at[two + 1]
         yield self.counts(two, 2, codes)
+        pair = np.zeros(len(self.at), np.int64)
         pair[two] = np.unique(codes, return_inverse=True)[1]
-        three = two[good[two + 1]]
         yield self.counts(three, 3, pair[three] * len(self.words) + self.at[three + 2])
-        four = three[good[three + 2]]
+        four = three[np.isin(three + 1, three, assume_unique=True)]
         yield self.counts(four, 4, pair[four] * (len(two) + 1) + pair[four + 2])
 
 
@@ -201,7 +209,8 @@ def frequent_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]
     """Phrases of one to four words that occur ``least`` times, and the number of words of each language."""
     words = filter_of(counted(docs, "codes", "code bigint"), least)
     pairs = filter_of(counted(docs, "codes", "code bigint", words), least)
-    counts = counted(docs, "phrases", "lang string, phrase string", words, pairs)
+    triples = filter_of(counted(docs, "codes", "code bigint", words, pairs), least)
+    counts = counted(docs, "phrases", "lang string, phrase string", words, pairs, triples)
     found = stored(counts.where((F.col("n") >= least) | F.col("phrase").isNull()))
     return found.where("phrase is not null"), found.where("phrase is null").select("lang", F.col("n").alias("total"))
 
