@@ -1,28 +1,23 @@
 """Continuous landing of fetch responses as minute bars.
 
-The responses folder is read as a file stream with a declared schema. Two
-streaming queries share the parsing logic: one lands the last bar of each
-accepted response in the lake (partitioned by ``dt``/``hr`` of the bar's
-time), the other writes rejected responses to the quarantine. Both use
-Spark's file sink, whose commit log and checkpoint make every micro-batch
-land exactly once, so a query stopped at any point and restarted from its
-checkpoint neither loses nor repeats a response.
+The responses folder is read as a file stream with a declared schema. One query
+gives both outputs: each body of a micro-batch is parsed once, then the last bar
+of every accepted response goes to the lake and every rejected response to the
+quarantine.
+
+A query stopped at any point and restarted from its checkpoint repeats its last
+micro-batch at most. Responses of it that are stored already are skipped in both
+tables, so none is lost and none lands twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotelake.functions import payload
-from quotelake.functions.timekeys import utc_date
-from quotelake.operators import ingest
+from quotelake.plans.ingest import land_responses
 from quotelake.schemas import QUOTE_RESPONSES
-from quotelake.sources.workspace import parquet_write_settings, session_conf
-
-LANDED = ingest.LANDED_COLUMNS
-QUARANTINED = ["response_id", "slot", "coin", "currency", "fetched_at", "reason", "day"]
+from quotelake.sources import lake
 
 
 def read_responses(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -33,70 +28,19 @@ def read_responses(spark: SparkSession, source: str, max_files_per_trigger: int
     return reader.parquet(source)
 
 
-def landed_bars(responses: DataFrame) -> DataFrame:
-    """Lake rows of a response stream: last bar of each accepted response."""
-    gated = payload.gate(responses)
-    return ingest.land_latest(gated.where(F.col("accepted"))).select(*LANDED)
-
-
-def quarantined(responses: DataFrame) -> DataFrame:
-    """Rejected responses of a stream, with their reason and the UTC day of slot."""
-    gated = payload.gate(responses)
-    rejected = ingest.quarantine_rows(gated.where(~F.col("accepted")))
-    return rejected.withColumn("day", utc_date("slot")).select(*QUARANTINED)
-
-
-def _trigger(writer, every: str | None):
-    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-
-
 def start_ingest(
-    spark: SparkSession,
-    source: str,
-    lake_path: str,
-    quarantine_path: str,
-    checkpoint: str,
-    every: str | None = None,
-    max_files_per_trigger: int | None = None,
-) -> list[StreamingQuery]:
-    """Start the landing and quarantine queries; ``every`` is e.g. ``'1 minute'``.
+    responses: DataFrame, lake_table: str, quarantine_table: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Start landing a stream of responses; ``every`` is e.g. ``'1 minute'``.
 
-    Without ``every`` both run once over the input available now and stop.
-    Checkpoints live under ``checkpoint`` (one folder per query).
+    Without ``every`` it takes what is there and stops. Tables that don't exist
+    yet are created.
     """
-    stream = read_responses(spark, source, max_files_per_trigger)
-    with session_conf(spark, parquet_write_settings()):
-        bars = _trigger(
-            landed_bars(stream)
-            .writeStream.format("parquet")
-            .partitionBy("dt", "hr")
-            .option("checkpointLocation", f"{checkpoint}/bars")
-            .outputMode("append"),
-            every,
-        ).start(lake_path)
-        rejects = _trigger(
-            quarantined(stream)
-            .writeStream.format("parquet")
-            .partitionBy("day")
-            .option("checkpointLocation", f"{checkpoint}/quarantine")
-            .outputMode("append"),
-            every,
-        ).start(quarantine_path)
-    return [bars, rejects]
-
-
-def read_landed(spark: SparkSession, lake_path: str) -> DataFrame:
-    """Bars a landing stream committed (the sink's log hides uncommitted files)."""
-    schema = (
-        "time TIMESTAMP, high DOUBLE, low DOUBLE, open DOUBLE, coin STRING, currency STRING, "
-        "slot TIMESTAMP, fetched_at TIMESTAMP, dt DATE, hr INT"
-    )
-    return spark.read.schema(schema).parquet(lake_path).select(*LANDED)
+    lake.create_lake(responses.sparkSession, lake_table)
+    lake.create_quarantine(responses.sparkSession, quarantine_table)
 
+    def each(batch: DataFrame, _number: int) -> None:
+        land_responses(batch.sparkSession, batch, lake_table, quarantine_table)
 
-def read_quarantined(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    schema = (
-        "response_id BIGINT, slot TIMESTAMP, coin STRING, currency STRING, fetched_at TIMESTAMP, "
-        "reason STRING, day DATE"
-    )
-    return spark.read.schema(schema).parquet(quarantine_path)
+    writer = responses.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

@@ -2,9 +2,10 @@
 
 Each micro-batch is reduced to one version per bar key - the first to arrive,
 by ``fetched_at``, and among copies fetched together the greatest high, low,
-open - then anti-joined with the keys the table already holds and appended.
-Because the append skips stored keys, replaying a micro-batch after a
-restart changes nothing.
+open - and appended. Bars later than every stored one are new for certain. Only
+the others, which are late or come from a micro-batch repeated after a stop, are
+looked up among the stored keys, so in ordinary running the table is never
+searched and its growth costs nothing.
 """
 
 from __future__ import annotations
@@ -18,8 +19,11 @@ from quotelake.sources import warehouse
 
 def load_batch(spark: SparkSession, batch: DataFrame, table: str) -> None:
     """Add one micro-batch of lake rows to the minute table, each new key once."""
-    first = versions.first_arrival(batch)
-    warehouse.load_minute_rows(spark, first, table)
+    first = versions.first_arrival(batch).persist()
+    try:
+        warehouse.append_later_minutes(spark, first, table)
+    finally:
+        first.unpersist()
 
 
 def start_minute_load(
