@@ -1,10 +1,14 @@
 """Classify text quality by co-training two classifiers with different views of a document.
 
 One view sees the text content: how often each byte occurs, and how varied the
-words are. The other sees the page metadata: source, language, stated size and
-the layout of the lines. In each round every classifier labels the unlabelled
-documents it is most sure of, for the other one to learn from. At the end both
-are calibrated on the labelled documents and their evidence is added up.
+words are. The other sees only the page metadata: source, language and stated
+size. Both start from a sample of labelled documents. In each round they go over
+all other documents, and each learns from those that the other one is sure of.
+At the end both are calibrated on labelled documents set aside before, and their
+evidence is added up.
+
+A document teaches by its share of a sum, so a round sends a few hundred numbers
+to the driver, whatever the size of the corpus.
 """
 
 from __future__ import annotations
@@ -12,11 +16,13 @@ from __future__ import annotations
 import dataclasses
 import math
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from quotelake.llm.common import fit_logistic, labelled_sample, logistic, read_table
 
@@ -34,22 +40,18 @@ def content_view(text: str) -> np.ndarray:
     return np.concatenate([np.sqrt(profile), variety])
 
 
-def metadata_view(text: str, lang: str | None, source: str | None, n_chars: int | None) -> np.ndarray:
-    """Source and language by hash, the stated size, and how the text is laid out in lines."""
-    out = np.zeros(2 * HASHED + 5)
+def metadata_view(lang: str | None, source: str | None, n_chars: int | None) -> np.ndarray:
+    """Source and language by hash, and the stated size."""
+    out = np.zeros(2 * HASHED + 1)
     out[zlib.crc32((source or "").encode()) % HASHED] = 1
     out[HASHED + zlib.crc32((lang or "").encode()) % HASHED] = 1
-    lines = text.split("\n")
-    lengths = np.array([len(line) for line in lines])
-    ends = sum(line.rstrip()[-1:] in (".", "!", "?", ":") for line in lines) / len(lines)
-    sizes = [math.log1p(max(n_chars or 0, 0)), math.log1p(len(lines)), math.log1p(lengths.mean()), math.log1p(lengths.std())]
-    out[2 * HASHED :] = [*(x / 5 for x in sizes), ends]
+    out[-1] = math.log1p(max(n_chars or 0, 0)) / 5
     return out
 
 
-def both_views(row: tuple) -> tuple[np.ndarray, np.ndarray]:
-    text, lang, source, n_chars = row
-    return content_view(text or ""), metadata_view(text or "", lang, source, n_chars)
+def both_views(rows: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
+    """One matrix for each view of ``rows`` (``COLUMNS``); there has to be a row."""
+    return np.array([content_view(r[0] or "") for r in rows]), np.array([metadata_view(*r[1:]) for r in rows])
 
 
 COLUMNS = ["text", "lang", "source", "n_chars"]
@@ -71,64 +73,94 @@ class QualityModel:
         return np.stack([logistic(both), logistic(a), logistic(b)], 1)
 
 
-def co_train(
-    views: tuple[np.ndarray, np.ndarray], y: np.ndarray, pool: tuple[np.ndarray, np.ndarray], rounds: int = 4, sure: float = 0.95
-) -> QualityModel:
-    """Fit both views; each takes over the labels of which the other is sure, ``sure`` at least.
+def probability(view: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return logistic(view @ weights[:-1] + weights[-1])
+
+
+def pulls(docs: DataFrame, fits: list[np.ndarray], sure: float) -> dict[tuple[int, int], np.ndarray]:
+    """For each view and label: how many ``docs`` the other view gives that label for sure, and the sum of their gradients."""
+
+    def of_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {(k, label): np.zeros(len(fits[k]) + 1) for k in (0, 1) for label in (0, 1)}
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            views = both_views(list(zip(*(c.to_pylist() for c in batch.columns), strict=True)))
+            p = [probability(v, w) for v, w in zip(views, fits, strict=True)]
+            for (k, label), total in sums.items():
+                told = p[1 - k] >= sure if label else p[1 - k] <= 1 - sure
+                error = p[k][told] - label
+                total += np.concatenate([[told.sum()], error @ views[k][told], [error.sum()]])
+        for (k, label), total in sums.items():
+            n = len(total)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([k] * n, pa.int32()), pa.array([label] * n, pa.int32()), pa.array(range(n), pa.int32()), pa.array(total)],
+                names=["view", "label", "at", "value"],
+            )
+
+    parts = docs.select(*COLUMNS).mapInArrow(of_part, "view int, label int, at int, value double")
+    out = {(k, label): np.zeros(len(fits[k]) + 1) for k in (0, 1) for label in (0, 1)}
+    for row in parts.groupBy("view", "label", "at").agg(F.sum("value").alias("value")).collect():
+        out[row["view"], row["label"]][row["at"]] = row["value"]
+    return out
+
 
-    A third of the labelled documents is set aside and used only to weigh the
-    views against each other, so neither is trusted for what it learnt by heart.
+def learn(view: np.ndarray, y: np.ndarray, weights: np.ndarray, told: list[np.ndarray], share: float, penalty: float = 0.1) -> np.ndarray:
+    """``weights`` after one Newton step on the labelled rows and on what the other view told (for labels 0 and 1).
+
+    All documents told of a label count together as ``share`` of the rows that
+    have it, or as ``share`` of a row each if they are fewer.
     """
-    aside = np.arange(len(y)) % 3 == 2
-    taken = [np.full(len(pool[0]), np.nan), np.full(len(pool[0]), np.nan)]
-    fits = [np.zeros(v.shape[1] + 1) for v in views]
-    for turn in range(rounds):
-        for k in (0, 1):
-            got = ~np.isnan(taken[k])
-            x = np.vstack([views[k][~aside], pool[k][got]])
-            labels = np.concatenate([y[~aside], taken[k][got]])
-            weights = np.concatenate([np.ones((~aside).sum()), np.full(got.sum(), 0.3)])
-            fits[k] = fit_logistic(x, labels, weights, penalty=0.1)
-        for k in (0, 1):
-            p = logistic(pool[k] @ fits[k][:-1] + fits[k][-1])
-            # More labels are exchanged with every round, the surest first, good and bad in proportion.
-            quota = (turn + 1) / rounds
-            for label, strength, share in ((1.0, p, y.mean()), (0.0, 1 - p, 1 - y.mean())):
-                order = np.argsort(-strength)[: int(quota * share * len(p))]
-                taken[1 - k][order[strength[order] >= sure]] = label
-    inner = np.stack([views[k][aside] @ fits[k][:-1] + fits[k][-1] for k in (0, 1)], 1)
-    together = fit_logistic(np.clip(inner, -20, 20), y[aside], penalty=0.1)
-    return QualityModel(*fits, together)
-
-
-def train(docs: DataFrame, labels: DataFrame, max_rows: int = 4000, max_chars: int = 20_000) -> QualityModel | float:
-    """Fit to documents labelled ``quality`` 0 or 1 and as many without a label.
-
-    At most ``max_rows`` of each are read, of at most ``max_chars`` characters.
-    Where only one label occurs the result is its share, as a fixed score.
+    x = np.hstack([view, np.ones((len(view), 1))])
+    p = logistic(x @ weights)
+    ridge = np.full(len(weights), penalty)
+    ridge[-1] = 1e-3
+    gradient = x.T @ (p - y) + ridge * weights
+    for label, found in enumerate(told):
+        gradient += share * min(1.0, (y == label).sum() / max(found[0], 1.0)) * found[1:]
+    curvature = (1 + share) * (x * (p * (1 - p))[:, None]).T @ x + np.diag(ridge)
+    step = np.linalg.solve(curvature, gradient)
+    return weights - step * min(1.0, 5.0 / (np.abs(step).max() + 1e-12))
+
+
+def train(
+    docs: DataFrame, labels: DataFrame, max_rows: int = 4000, max_chars: int = 20_000, rounds: int = 3, sure: float = 0.95, share: float = 0.3
+) -> QualityModel | float:
+    """Co-train on documents labelled ``quality`` 0 or 1 and on all others.
+
+    At most ``max_rows`` labelled documents of at most ``max_chars`` characters
+    are read as examples. Every other document takes part in each of the
+    ``rounds`` with its whole text: a view learns from it if the other view gives
+    one label a probability of ``sure`` or more. ``share`` is what such labels
+    count beside true ones. A third of the examples is set aside and used only
+    to weigh the views against each other, so neither is trusted for what it
+    learnt by heart. Where only one label occurs the result is its share, as a
+    fixed score.
     """
     rows = labelled_sample(docs, labels, "quality", COLUMNS, max_rows, max_chars)
     y = np.array([r["_label"] for r in rows], float)
     if len(set(y)) < 2 or len(y) < 12:
         return float(y.mean()) if len(y) else 0.5
-    known = labels.where(F.col("quality").isNotNull()).select(F.col("doc_id").alias("_known")).distinct()
-    free = docs.select("doc_id").join(known, F.col("doc_id") == F.col("_known"), "left_anti")
-    unlabelled = free.select("doc_id", F.lit(0).alias("quality"))
-    others = labelled_sample(docs, unlabelled, "quality", COLUMNS, max_rows, max_chars)
-
-    def views(found: list) -> tuple[np.ndarray, np.ndarray]:
-        a = [both_views([r[c] for c in COLUMNS]) for r in found]
-        empty = both_views(["", None, None, None])
-        return tuple(np.array([x[k] for x in a]).reshape(-1, len(empty[k])) for k in (0, 1))
-
-    return co_train(views(rows), y, views(others))
+    views = both_views([tuple(r[c] for c in COLUMNS) for r in rows])
+    aside = np.arange(len(y)) % 3 == 2
+    fits = [fit_logistic(v[~aside], y[~aside], penalty=0.1) for v in views]
+    # At most max_rows ids.
+    examples = docs.sparkSession.createDataFrame([(r["doc_id"],) for r in rows], StructType([StructField("_example", docs.schema["doc_id"].dataType)]))
+    others = docs.join(F.broadcast(examples), F.col("doc_id") == F.col("_example"), "left_anti")
+    for _ in range(rounds):
+        told = pulls(others, fits, sure)
+        fits = [learn(views[k][~aside], y[~aside], fits[k], [told[k, 0], told[k, 1]], share) for k in (0, 1)]
+    inner = np.stack([v[aside] @ w[:-1] + w[-1] for v, w in zip(views, fits, strict=True)], 1)
+    return QualityModel(*fits, fit_logistic(np.clip(inner, -20, 20), y[aside], penalty=0.1))
 
 
 def score_quality(docs: DataFrame, model: QualityModel | float) -> DataFrame:
     """``docs`` with a column ``quality``: struct of ``score``, ``content`` and ``metadata``, each from 0 to 1.
 
     Every row is scored over its whole text. Nulls count as an empty text, an
-    unnamed source or language, and a size of zero.
+    unnamed source or language, and a size of zero. Repeated rows get equal
+    scores, an empty table stays empty, and a column ``quality`` that ``docs``
+    has already is replaced.
     """
     kind = pa.struct([(name, pa.float64()) for name in ("score", "content", "metadata")])
 
@@ -137,8 +169,7 @@ def score_quality(docs: DataFrame, model: QualityModel | float) -> DataFrame:
         if isinstance(model, float) or not len(text):
             out = np.full((len(text), 3), model if isinstance(model, float) else 0.0)
         else:
-            found = [both_views(r) for r in zip(*(c.to_pylist() for c in (text, lang, source, n_chars)), strict=True)]
-            out = model.score(np.array([a for a, _ in found]), np.array([b for _, b in found]))
+            out = model.score(*both_views(list(zip(*(c.to_pylist() for c in (text, lang, source, n_chars)), strict=True))))
         return pa.StructArray.from_arrays([pa.array(out[:, i]) for i in range(3)], fields=list(kind))
 
     return docs.withColumn("quality", scored(*COLUMNS))
