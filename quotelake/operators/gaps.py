@@ -1,21 +1,20 @@
 """Minutes at which a listed pair has no bar, and their grouping into runs.
 
-The expected grid is built from the listings: each listing is expanded to
-the UTC days it covers and then to whole minutes, day by day, so the grid of
-one long-lived pair is spread over many tasks instead of one. The grid is
-anti-joined with the distinct bar keys of the lake on (coin, currency,
-minute); both sides are pre-aggregated and hash-partitioned on that key, so
-the join reuses their partitioning.
+Minutes are compared hour by hour: one row per pair and hour has a bit for each
+of its minutes. The hours of the listings are joined with those of the lake, and
+the bits that only a listing has are the missing minutes. So no step holds all
+listed minutes, only the missing ones are ever spelled out.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelake.functions.timekeys import MICROS_PER_MINUTE, date_start, minute_floor, utc_date
+from quotelake.functions.timekeys import MICROS_PER_HOUR, MICROS_PER_MINUTE, date_start, hour_floor, minute_floor, utc_date
+from quotelake.operators.spread import spread
 from quotelake.sources.workspace import ensure_checkpoint_dir
 
 
@@ -36,10 +35,23 @@ def _bounds(lake: DataFrame, start, end) -> DataFrame:
     return agg.select(_ceil_minute(lo).alias("_lo"), minute_floor(hi).alias("_hi"))
 
 
-def listed_minutes(
+def _hour(ts: Column | str) -> Column:
+    # Hours since 1970; the start of an hour divides without a rest.
+    return (F.unix_micros(hour_floor(ts)) / F.lit(MICROS_PER_HOUR)).cast("long")
+
+
+def _minute_of_hour(ts: Column | str) -> Column:
+    return (F.pmod(F.unix_micros(ts), F.lit(MICROS_PER_HOUR)) / F.lit(MICROS_PER_MINUTE)).cast("int")
+
+
+def _bit(n: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), n)
+
+
+def listed_hours(
     pairs: DataFrame, lake: DataFrame, start: _dt.datetime | None = None, end: _dt.datetime | None = None
 ) -> DataFrame:
-    """Distinct (coin, currency, minute) at which some listing of that text is in force."""
+    """Per coin, currency and hour: ``_listed``, the minutes at which some listing of that text is in force, as bits."""
     bounds = _bounds(lake, start, end)
     listings = pairs.select("coin", "currency", "added_at", "removed_at").crossJoin(F.broadcast(bounds))
     first = F.greatest(_ceil_minute(F.col("added_at")), F.col("_lo"))
@@ -48,16 +60,18 @@ def listed_minutes(
     spans = listings.select("coin", "currency", first.alias("_first"), last.alias("_last")).where(
         F.col("_first") <= F.col("_last")
     )
-    days = spans.withColumn(
-        "_day", F.explode(F.sequence(utc_date("_first"), utc_date("_last")))
-    ).repartition("coin", "currency", "_day")
+    days = spread(
+        spans.withColumn("_day", F.explode(F.sequence(utc_date("_first"), utc_date("_last")))), "coin", "currency", "_day"
+    )
     day_start = date_start("_day")
     lo = F.greatest(F.col("_first"), day_start)
     hi = F.least(F.col("_last"), day_start + _minutes(1439))
-    minutes = days.select(
-        "coin", "currency", F.explode(F.sequence(lo, hi, _minutes(1))).alias("minute")
-    )
-    return minutes.distinct()
+    hours = days.select("coin", "currency", "_day", lo.alias("_lo"), hi.alias("_hi"), F.explode(F.sequence(_hour(lo), _hour(hi))).alias("_hour"))
+    from_minute = F.when(F.col("_hour") == _hour("_lo"), _minute_of_hour("_lo")).otherwise(0)
+    to_minute = F.when(F.col("_hour") == _hour("_hi"), _minute_of_hour("_hi")).otherwise(59)
+    # With the day among the keys, the rows are grouped where they are.
+    listed = hours.groupBy("coin", "currency", "_day", "_hour").agg(F.bit_or(_bit(to_minute + 1) - _bit(from_minute)).alias("_listed"))
+    return listed.drop("_day")
 
 
 def missing_minutes(
@@ -68,9 +82,16 @@ def missing_minutes(
     The range defaults to the lake's least and greatest bar time. A bar with
     null prices still fills its minute.
     """
-    grid = listed_minutes(pairs, lake, start, end)
-    present = lake.select("coin", "currency", F.col("time").alias("minute")).distinct()
-    return grid.join(present, on=["coin", "currency", "minute"], how="left_anti")
+    present = (
+        lake.where(F.col("time") == minute_floor("time"))
+        .groupBy("coin", "currency", _hour("time").alias("_hour"))
+        .agg(F.bit_or(_bit(_minute_of_hour("time"))).alias("_present"))
+    )
+    hours = listed_hours(pairs, lake, start, end).join(present, ["coin", "currency", "_hour"], "left")
+    bits = F.col("_listed").bitwiseAND(F.bitwise_not(F.coalesce("_present", F.lit(0).cast("long"))))
+    minutes = hours.where(bits != 0).select("coin", "currency", "_hour", bits.alias("_bits"), F.explode(F.sequence(F.lit(0), F.lit(59))).alias("_minute"))
+    minute = F.timestamp_micros(F.col("_hour") * F.lit(MICROS_PER_HOUR) + F.col("_minute").cast("long") * F.lit(MICROS_PER_MINUTE))
+    return minutes.where(F.col("_bits").bitwiseAND(_bit(F.col("_minute"))) != 0).select("coin", "currency", minute.alias("minute"))
 
 
 def gap_runs(missing: DataFrame) -> DataFrame:
