@@ -39,3 +39,9 @@ def test_overlapping_listings_and_bars_between_minutes(pairs, lake):
     # In force from 0:01 to 1:03; the bar of 1:01:30 fills no minute.
     expected = [("AA", first + 60 * m) for m in range(1, 64) if m != 59] + [("AB", int(_at(2).timestamp()))]
     assert sorted(map(tuple, found)) == expected
+
+
+def test_gaps_under_overlapping_listings(pairs, lake):
+    runs = gaps.gap_runs(gaps.missing_minutes(lake, pairs)).select("coin", "gap_start", "n_minutes")
+    found = sorted((r.coin, int(r.gap_start.timestamp()), r.n_minutes) for r in runs.collect())
+    assert found == [("AA", int(_at(1, 0, 1).timestamp()), 58), ("AA", int(_at(1, 1).timestamp()), 4), ("AB", int(_at(2).timestamp()), 1)]
