@@ -244,8 +244,9 @@ def compact(
     """Rewrite a partitioned table's files into a few large, ordered files per partition.
 
     One job reads the table and writes every partition anew under a fresh
-    folder, range-partitioned so each output file holds about
-    ``rows_per_file`` rows of one partition's sorted slice. Only after that job
+    folder, range-partitioned so each output file holds at most about
+    ``rows_per_file`` rows of one partition's sorted slice. A task writes some
+    eight partitions or fewer, so many of them are written at once. Only after that job
     has committed does each partition's location switch in the catalog, so a
     reader sees either the old or the new files of a partition, never both.
     Rows and values are unchanged. With ``remove_old`` the superseded files are
@@ -261,8 +262,8 @@ def compact(
     base = old[next(iter(old))].rsplit("/", len(part_cols))[0]
     new_root = f"{base}/_compacted_{uuid.uuid4().hex[:12]}"
     n_rows = spark.table(table).count()
-    n_files = max(1, -(-n_rows // rows_per_file))
-    data = spark.table(table).repartitionByRange(n_files, *part_cols, *order_cols).sortWithinPartitions(
+    n_tasks = max(-(-n_rows // rows_per_file), -(-len(specs) // 8))
+    data = spark.table(table).repartitionByRange(n_tasks, *part_cols, *order_cols).sortWithinPartitions(
         *part_cols, *order_cols
     )
     with session_conf(spark, parquet_write_settings()):
