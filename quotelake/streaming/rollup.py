@@ -29,7 +29,7 @@ from quotelake.operators import versions
 from quotelake.operators.rollup import hourly_rollup
 from quotelake.sources import warehouse
 from quotelake.sources.lake import insert_rows
-from quotelake.sources.workspace import session_conf
+from quotelake.sources.workspace import kept, session_conf
 
 log = logging.getLogger(__name__)
 
@@ -100,11 +100,8 @@ def store_means(spark: SparkSession, tables: RollupTables, start: int | None, en
         bars = bars.where((micros >= start - start % MICROS_PER_HOUR) & (F.col("dt") >= F.lit(_day(start))))
     if end is not None:
         bars = bars.where((micros < end - end % MICROS_PER_HOUR) & (F.col("dt") <= F.lit(_day(end))))
-    means = hourly_rollup(versions.first_arrival(bars)).persist()
-    try:
+    with kept(hourly_rollup(versions.first_arrival(bars))) as means:
         warehouse.append_hourly(spark, means, tables.hourly)
-    finally:
-        means.unpersist()
 
 
 def _day(micros: int) -> dt.date:
@@ -116,8 +113,7 @@ def take_batch(bars: DataFrame, batch: int, tables: RollupTables, delay_minutes:
     spark, delay = bars.sparkSession, delay_minutes * MICROS_PER_MINUTE
     last = spark.table(tables.clock).where(F.col("batch") == batch - 1).first()
     before = last["greatest"] if last else None
-    marked = arrival_watermarks(bars, delay_minutes, before).withColumn("_late", microseconds_late()).persist()
-    try:
+    with kept(arrival_watermarks(bars, delay_minutes, before).withColumn("_late", microseconds_late())) as marked:
         found = marked.agg(F.max(F.unix_micros("time")).alias("greatest"), F.count_if(F.col("_late") >= 0).alias("late")).first()
         greatest = max((t for t in (before, found["greatest"]) if t is not None), default=None)
         late = marked.where(F.col("_late") >= 0).withColumn("lateness", F.expr("_late div 1000000"))
@@ -131,8 +127,6 @@ def take_batch(bars: DataFrame, batch: int, tables: RollupTables, delay_minutes:
             # Written last: the batch is done.
             clock.write.insertInto(tables.clock, overwrite=True)
         log.info("batch %d: %d rows dropped as late", batch, found["late"])
-    finally:
-        marked.unpersist()
 
 
 def start_hourly_rollup(
