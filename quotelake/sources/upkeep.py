@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.timekeys import date_start, hour_floor, utc_date
-from quotelake.operators.versions import KEY, PRICES, latest_version
+from quotelake.operators.versions import KEY, PRICES
 from quotelake.sources.lake import _touched, insert_rows
+from quotelake.sources.workspace import kept
 
 CURRENT_DDL = (
     "coin STRING, currency STRING, time TIMESTAMP, fetched_at TIMESTAMP, high DOUBLE, low DOUBLE, open DOUBLE, "
@@ -56,28 +57,36 @@ class KeptTables:
             spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl}) USING parquet PARTITIONED BY ({by})")
 
 
-def folder_changes(current: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """What each folder adds to the current bars or changes in their prices, folders taken in order.
+def follow_folders(current: DataFrame, rows: DataFrame) -> DataFrame:
+    """The current version of each bar key after every folder that holds it, folders taken in order.
 
-    ``arrivals`` has one version per bar key and folder (``dt``, ``hr``). A key's
-    version after a folder is the greatest so far, so an older one that arrives late changes nothing.
+    ``rows`` are lake rows with their folder (``dt``, ``hr``). The version after a
+    folder is the greatest so far, so an older one that arrives late changes nothing.
+    ``change`` tells what the folder does to the current bars, null for nothing;
+    ``last`` marks the row of a key that holds its version after all folders.
+    Keys of ``current`` have a row without a folder.
     """
     version = F.struct("fetched_at", *PRICES, "slot").alias("_v")
     no_folder = [F.lit(None).cast("date").alias("dt"), F.lit(None).cast("int").alias("hr")]
-    rows = current.select(*KEY, *no_folder, version).unionByName(arrivals.select(*KEY, "dt", "hr", version))
-    order = Window.partitionBy(*KEY).orderBy(F.col("dt").asc_nulls_first(), "hr")
-    seen = rows.select(
+    both = current.select(*KEY, *no_folder, version).unionByName(rows.select(*KEY, "dt", "hr", version))
+    # Dealt out once, by hour and pair: all that follows stays within a task.
+    hour = ["start", "coin", "currency"]
+    dealt = both.withColumn("start", hour_floor("time")).repartition(*hour)
+    versions = dealt.groupBy(*hour, "time", "dt", "hr").agg(F.max("_v").alias("_v"))
+    key = Window.partitionBy(*hour, "time")
+    order = key.orderBy(F.col("dt").asc_nulls_first(), "hr")
+    seen = versions.select(
         "*",
         F.max("_v").over(order.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
         F.max("_v").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_after"),
+        F.lead(F.lit(False), 1, True).over(order).alias("last"),
     )
     same = F.lit(True)
     for price in PRICES:
         same = same & F.col(f"_before.{price}").eqNullSafe(F.col(f"_after.{price}"))
-    change = F.when(F.col("_before").isNull(), "insert").when(~same, "update")
-    return seen.withColumn("change", change).where("dt IS NOT NULL AND change IS NOT NULL").select(
-        "dt", "hr", "change", *KEY, *[F.col(f"_after.{c}").alias(c) for c in (*PRICES, "fetched_at")]
-    )
+    change = F.when(F.col("dt").isNull(), None).when(F.col("_before").isNull(), "insert").when(~same, "update")
+    after = [F.col(f"_after.{c}").alias(c) for c in ("fetched_at", *PRICES, "slot")]
+    return seen.select("dt", "hr", change.alias("change"), "last", *KEY, *after)
 
 
 def hour_sums(bars: DataFrame) -> DataFrame:
@@ -94,26 +103,22 @@ def load_folders(spark: SparkSession, rows: DataFrame, tables: KeptTables) -> No
     be run again: changes already reported are left out.
     """
     tables.create(spark)
-    arrivals = latest_version(rows, key=[*KEY, "dt", "hr"]).withColumn("day", utc_date("time")).persist()
-    try:
-        stored = _touched(spark.table(tables.current), arrivals, ["day"])
-        found = folder_changes(stored, arrivals)
-        reported = _touched(spark.table(tables.changes), arrivals, ["dt"]).select("dt", "hr", *KEY)
-        fresh = found.join(reported, ["dt", "hr", *KEY], "left_anti")
-        insert_rows(spark, fresh, tables.changes, CHANGES_COLUMNS, ["dt"], ["hr", "coin", "currency", "time"])
-
-        both = stored.select(*CURRENT_COLUMNS).unionByName(arrivals.select(*CURRENT_COLUMNS))
-        merged = latest_version(both, key=[*KEY, "day"])
-        insert_rows(spark, merged, tables.current, CURRENT_COLUMNS, ["day"], ["coin", "currency", "time"], replace=True)
-
-        # Only hours with new rows are summed anew; the others of their days are copied.
-        hours = arrivals.select("day", hour_floor("time").alias("start"), "coin", "currency").distinct()
-        bars = _touched(spark.table(tables.current), arrivals, ["day"]).withColumn("start", hour_floor("time"))
-        summed = hour_sums(bars.join(hours, ["day", *HOURS_KEY], "left_semi"))
-        kept = _touched(spark.table(tables.hours), arrivals, ["day"]).join(hours, ["day", *HOURS_KEY], "left_anti")
-        insert_rows(spark, summed.unionByName(kept), tables.hours, HOURS_COLUMNS, ["day"], ["coin", "currency", "start"], replace=True)
-    finally:
-        arrivals.unpersist()
+    hours = rows.select(utc_date("time").alias("day"), hour_floor("time").alias("start"), "coin", "currency", "dt").distinct()
+    with kept(hours) as touched:
+        stored = _touched(spark.table(tables.current), touched, ["day"])
+        with kept(follow_folders(stored, rows)) as followed:
+            reported = _touched(spark.table(tables.changes), touched, ["dt"]).select("dt", "hr", *KEY)
+            fresh = followed.where("change IS NOT NULL").join(reported, ["dt", "hr", *KEY], "left_anti")
+            insert_rows(spark, fresh, tables.changes, CHANGES_COLUMNS, ["dt"], ["hr", "coin", "currency", "time"])
+
+            merged = followed.where("last").withColumn("day", utc_date("time"))
+            insert_rows(spark, merged, tables.current, CURRENT_COLUMNS, ["day"], ["coin", "currency", "time"], replace=True)
+
+        # Only hours with new rows are replaced; the others of their days are copied.
+        changed = touched.select("day", *HOURS_KEY).distinct()
+        summed = hour_sums(_touched(spark.table(tables.current), touched, ["day"])).join(changed, ["day", *HOURS_KEY], "left_semi")
+        unchanged = _touched(spark.table(tables.hours), touched, ["day"]).join(changed, ["day", *HOURS_KEY], "left_anti")
+        insert_rows(spark, summed.unionByName(unchanged), tables.hours, HOURS_COLUMNS, ["day"], ["coin", "currency", "start"], replace=True)
 
 
 def period_means(hours: DataFrame) -> DataFrame:
