@@ -60,22 +60,26 @@ def _ordered_for_write(rows: DataFrame, partition_cols: list[str], order_cols: l
 
 
 def insert_rows(spark: SparkSession, rows: DataFrame, table: str, columns: list[str],
-                partition_cols: list[str], order_cols: list[str], replace: bool = False) -> None:
+                partition_cols: list[str], order_cols: list[str], replace: bool = False, dealt: bool = False) -> None:
     """Append rows to a partitioned catalog table, range-partitioned and ordered.
 
     With ``replace`` they take the place of what their partitions hold; others stay untouched.
+    ``dealt`` rows are range-partitioned already, so they are ordered and written where they are.
     """
-    ordered = _ordered_for_write(rows.select(*columns), partition_cols, order_cols)
+    if dealt:
+        ordered = rows.select(*columns).sortWithinPartitions(*partition_cols, *order_cols)
+    else:
+        ordered = _ordered_for_write(rows.select(*columns), partition_cols, order_cols)
     with session_conf(spark, parquet_write_settings() | {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         ordered.write.insertInto(table, overwrite=replace)
 
 
 def _touched(existing: DataFrame, incoming: DataFrame, partition_cols: list[str]) -> DataFrame:
-    # Restrict the stored side to the partitions the batch writes; a semi-join on
-    # the partition columns lets dynamic partition pruning skip the others.
+    # Restrict the stored side to the partitions the batch writes. Those are few, so
+    # they are sent to the stored rows, which would else all be shuffled for each batch.
     # Rows without a partition value never match; their one folder is always read.
     unfiled = existing.where(reduce(Column.__or__, (F.col(c).isNull() for c in partition_cols)))
-    return existing.join(incoming.select(*partition_cols).distinct(), on=partition_cols, how="left_semi").unionByName(unfiled)
+    return existing.join(F.broadcast(incoming.select(*partition_cols).distinct()), on=partition_cols, how="left_semi").unionByName(unfiled)
 
 
 def append_bars(spark: SparkSession, bars: DataFrame, table: str, skip_landed: bool = True) -> None:

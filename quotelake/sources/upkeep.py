@@ -7,13 +7,14 @@ days of the bars it brings.
 from __future__ import annotations
 
 import dataclasses
+import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.timekeys import date_start, hour_floor, utc_date
 from quotelake.operators.versions import KEY, PRICES
-from quotelake.sources.lake import _touched, insert_rows
+from quotelake.sources.lake import insert_rows
 from quotelake.sources.workspace import kept
 
 CURRENT_DDL = (
@@ -69,9 +70,9 @@ def follow_folders(current: DataFrame, rows: DataFrame) -> DataFrame:
     version = F.struct("fetched_at", *PRICES, "slot").alias("_v")
     no_folder = [F.lit(None).cast("date").alias("dt"), F.lit(None).cast("int").alias("hr")]
     both = current.select(*KEY, *no_folder, version).unionByName(rows.select(*KEY, "dt", "hr", version))
-    # Dealt out once, by hour and pair: all that follows stays within a task.
+    # Dealt out once, by ranges of hours and pairs: all that follows stays within a task, writing included.
     hour = ["start", "coin", "currency"]
-    dealt = both.withColumn("start", hour_floor("time")).repartition(*hour)
+    dealt = both.withColumn("start", hour_floor("time")).repartitionByRange(*hour)
     versions = dealt.groupBy(*hour, "time", "dt", "hr").agg(F.max("_v").alias("_v"))
     key = Window.partitionBy(*hour, "time")
     order = key.orderBy(F.col("dt").asc_nulls_first(), "hr")
@@ -96,6 +97,11 @@ def hour_sums(bars: DataFrame) -> DataFrame:
     return sums.withColumn("day", utc_date("start")).select(*HOURS_COLUMNS)
 
 
+def _of_days(stored: DataFrame, column: str, days: list[dt.date]) -> DataFrame:
+    # Given as values, the days spare the reader all other folders. Rows without a day are always read.
+    return stored.where(F.col(column).isin(days) | F.col(column).isNull())
+
+
 def load_folders(spark: SparkSession, rows: DataFrame, tables: KeptTables) -> None:
     """Take in the lake rows of one or more hour folders.
 
@@ -105,19 +111,23 @@ def load_folders(spark: SparkSession, rows: DataFrame, tables: KeptTables) -> No
     tables.create(spark)
     hours = rows.select(utc_date("time").alias("day"), hour_floor("time").alias("start"), "coin", "currency", "dt").distinct()
     with kept(hours) as touched:
-        stored = _touched(spark.table(tables.current), touched, ["day"])
+        found = touched.agg(F.collect_set("day").alias("days"), F.collect_set("dt").alias("dates")).first()
+        stored = _of_days(spark.table(tables.current), "day", found["days"])
         with kept(follow_folders(stored, rows)) as followed:
-            reported = _touched(spark.table(tables.changes), touched, ["dt"]).select("dt", "hr", *KEY)
-            fresh = followed.where("change IS NOT NULL").join(reported, ["dt", "hr", *KEY], "left_anti")
-            insert_rows(spark, fresh, tables.changes, CHANGES_COLUMNS, ["dt"], ["hr", "coin", "currency", "time"])
+            reported = _of_days(spark.table(tables.changes), "dt", found["dates"]).select("dt", "hr", *KEY)
+            fresh = followed.where("change IS NOT NULL")
+            # Most loads bring new dates only; then no bar has to move to be compared.
+            if not reported.isEmpty():
+                fresh = fresh.join(reported, ["dt", "hr", *KEY], "left_anti")
+            insert_rows(spark, fresh, tables.changes, CHANGES_COLUMNS, ["dt"], ["hr", "coin", "currency", "time"], dealt=True)
 
             merged = followed.where("last").withColumn("day", utc_date("time"))
-            insert_rows(spark, merged, tables.current, CURRENT_COLUMNS, ["day"], ["coin", "currency", "time"], replace=True)
+            insert_rows(spark, merged, tables.current, CURRENT_COLUMNS, ["day"], ["coin", "currency", "time"], replace=True, dealt=True)
 
         # Only hours with new rows are replaced; the others of their days are copied.
         changed = touched.select("day", *HOURS_KEY).distinct()
-        summed = hour_sums(_touched(spark.table(tables.current), touched, ["day"])).join(changed, ["day", *HOURS_KEY], "left_semi")
-        unchanged = _touched(spark.table(tables.hours), touched, ["day"]).join(changed, ["day", *HOURS_KEY], "left_anti")
+        summed = hour_sums(_of_days(spark.table(tables.current), "day", found["days"])).join(changed, ["day", *HOURS_KEY], "left_semi")
+        unchanged = _of_days(spark.table(tables.hours), "day", found["days"]).join(changed, ["day", *HOURS_KEY], "left_anti")
         insert_rows(spark, summed.unionByName(unchanged), tables.hours, HOURS_COLUMNS, ["day"], ["coin", "currency", "start"], replace=True)
 
 

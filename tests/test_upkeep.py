@@ -6,10 +6,11 @@ import datetime as dt
 import json
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from quotelake.operators import prices
-from quotelake.sources import fetch, upkeep
-from quotelake.sources.workspace import run_database
+from quotelake.sources import fetch, lake, upkeep
+from quotelake.sources.workspace import run_database, session_conf
 from quotelake.streaming import live
 
 UTC = dt.timezone.utc
@@ -37,6 +38,26 @@ def test_changes_and_means_follow_late_and_repeated_folders(spark):
     assert means == {"hour": (2, 5.0), "day": (2, 5.0), "month": (2, 5.0)}
 
 
+def test_followed_bars_lie_in_ranges_of_hours(spark):
+    """Each task holds a stretch of hours of its own, so that it can write its bars without moving them again."""
+    rows = spark.createDataFrame([bar(60 * h, 1.0, 60 * h, 12) for h in range(48)], ROWS)
+    current = rows.select(*upkeep.KEY, "fetched_at", *upkeep.PRICES, "slot").limit(0)
+    with session_conf(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        followed = upkeep.follow_folders(current, rows).select("time", F.spark_partition_id().alias("task")).collect()
+    tasks = [r["task"] for r in sorted(followed, key=lambda r: r["time"])]
+    assert len(tasks) == 48 and len(set(tasks)) > 1
+    assert tasks == sorted(tasks)
+
+
+def test_stored_rows_stay_where_they_are_when_a_batch_comes(spark):
+    stored, batch = (spark.range(n).withColumn("dt", F.date_add(F.lit("2026-11-01"), F.col("id").cast("int"))) for n in (9, 2))
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        touched = lake._touched(stored, batch, ["dt"])
+        plan = touched._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r["id"] for r in touched.collect()) == [0, 1]
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_correlation_of_coins_that_move_together(spark):
     hours = [NOON + dt.timedelta(hours=h) for h in range(4)]
     table = {"AAA": [1.0, 2.0, 1.0, 3.0], "BBB": [10.0, 20.0, 10.0, 30.0], "CCC": [1.0, 2.0, 4.0, 8.0], "DDD": [1.0, 0.0, 1.0, 2.0]}
