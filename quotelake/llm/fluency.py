@@ -1,8 +1,8 @@
 """Score how usual the wording of documents is, with a stupid-backoff language model of the corpus itself.
 
-Pairs of neighbouring words are exploded from the texts, once per document with
-their number, and joined to the counts over all documents. Tables are partitioned
-by hash; none is gathered in one place. A pair that other documents have as well
+Pairs of neighbouring words are taken from the texts, once per document with their
+number, and dealt to buckets by hash. A bucket has all documents of its pairs, so it
+counts and rates them at once; none holds the whole. A pair that other documents have as well
 scores its share among the pairs with the same first word; any other backs off to
 a fixed part of the share of its second word. The score of a document is the mean
 logarithm over its pairs.
@@ -10,9 +10,10 @@ logarithm over its pairs.
 The model knows pairs and single words. Longer phrases hardly ever occur in two
 documents that are no copies of each other, and would multiply the rows to join.
 
-Most of the work is moving pairs. One exchange serves both the counts and the
-join. The frequent words have short numbers, two of which fit into one column;
-their own counts are a small table of fixed size that every executor gets.
+Most of the work is moving pairs. They move once, as arrays with a few bytes for each
+pair. The frequent words have short numbers, two of which fit into four bytes; their
+own counts are a small table of fixed size that every task gets. A bucket holds at
+least one pair whole, which is one element for each document that has it.
 """
 
 from __future__ import annotations
@@ -35,6 +36,9 @@ BACKOFF = 0.4
 NUMBERED = 65_535
 #: Pairs of short texts that are counted together.
 BLOCK_PAIRS = 1_000_000
+#: Pairs that one bucket holds on average, and the least number of buckets.
+BUCKET_PAIRS = 1_000_000
+LEAST_BUCKETS = 48
 
 
 def word_hash(word: bytes) -> int:
@@ -66,10 +70,16 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("seen"))
 
 
-def word_pairs(docs: DataFrame, numbers: dict[int, int]) -> DataFrame:
-    """``first, second, doc, n``: the word pairs of each row, with their number; ``doc`` tells rows apart.
+def pair_blocks(docs: DataFrame, numbers: dict[int, int], buckets: int) -> DataFrame:
+    """The word pairs of each row with their number, as arrays: one row per block of texts and bucket.
 
-    A word is its number or else its hash. Two numbers share the column ``first``, and ``second`` is 0.
+    ``row`` and ``n`` tell whose pair it is and how often it stands there. A word
+    is its number or else its hash. Pairs with a hash come first, in ``first`` and
+    ``second``; two numbers share an element of ``short``. Each block lists its
+    ``ids`` once, counted from ``start``.
+
+    A pair of two numbers lies in a bucket of its own hash, any other pair in the
+    bucket of each word without a number. So such a word has all its pairs together.
     """
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,37 +89,121 @@ def word_pairs(docs: DataFrame, numbers: dict[int, int]) -> DataFrame:
 
         keys = Cache(key, 200_000)
 
-        def rows(docs: pa.Array, texts: list[np.ndarray]) -> pa.RecordBatch:
+        def rows(start: int, ids: pa.Array, texts: list[np.ndarray]) -> pa.RecordBatch:
             owner = np.repeat(np.arange(len(texts)), [len(t) - 1 for t in texts])
             first = np.concatenate([t[:-1] for t in texts])
             second = np.concatenate([t[1:] for t in texts])
-            short = (first > 0) & (second > 0)
-            first, second = np.where(short, first << 16 | second, first), np.where(short, 0, second)
             order = np.lexsort((second, first, owner))
             first, second, owner = first[order], second[order], owner[order]
             new = np.r_[True, (first[1:] != first[:-1]) | (second[1:] != second[:-1]) | (owner[1:] != owner[:-1])]
             at = np.flatnonzero(new)
-            columns = [pa.array(first[at]), pa.array(second[at]), docs.take(pa.array(owner[at])), pa.array(np.diff(np.r_[at, len(new)]))]
-            return pa.RecordBatch.from_arrays(columns, names=["first", "second", "doc", "n"])
+            first, second, owner, n = first[at], second[at], owner[at], np.diff(np.r_[at, len(new)])
+
+            short, code = (first > 0) & (second > 0), first << 16 | second
+            bucket = np.where(short, code * 2_654_435_761 >> 16, np.where(second < 0, second, first)) % buckets
+            twice = np.flatnonzero((first < 0) & (second < 0) & (first % buckets != bucket))
+            entry = np.r_[np.arange(len(at)), twice]
+            place = np.r_[bucket, first[twice] % buckets] * 2 + short[entry]
+            order = np.argsort(place, kind="stable")
+            entry, ends = entry[order], np.searchsorted(place[order], np.arange(2 * buckets + 1))
+            hashed, numbered = entry[~short[entry]], entry[short[entry]]
+            sizes = np.diff(ends)
+
+            def lists(values: np.ndarray, lengths: np.ndarray, kind: type) -> pa.Array:
+                return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(lengths)], pa.int32()), pa.array(values.astype(kind)))
+
+            # The ids of a block lie in one of its buckets, another one for each block.
+            listed = np.where(np.arange(buckets + 1) > start % buckets, len(ids), 0)
+            columns = {
+                "bucket": pa.array(np.arange(buckets), pa.int32()),
+                "start": pa.array(np.full(buckets, start)),
+                "ids": pa.ListArray.from_arrays(pa.array(listed, pa.int32()), ids),
+                "first": lists(first[hashed], sizes[::2], np.int64),
+                "second": lists(second[hashed], sizes[::2], np.int64),
+                "short": lists(code[numbered], sizes[1::2], np.int32),
+                "row": lists(owner[entry], sizes[::2] + sizes[1::2], np.int32),
+                "n": lists(n[entry], sizes[::2] + sizes[1::2], np.int32),
+            }
+            return pa.RecordBatch.from_pydict(columns)
 
         for batch in batches:
-            start, texts, size = 0, [], 0
-            for text in batch.column(1).to_pylist():
+            at, texts, size = 0, [], 0
+            for text in batch.column(2).to_pylist():
                 words = [EDGE, *split_words(text)]
                 texts.append(np.fromiter(map(keys.__getitem__, words), np.int64, len(words)))
                 size += len(words)
                 if size > BLOCK_PAIRS:
-                    yield rows(batch.column(0)[start : start + len(texts)], texts)
-                    start, texts, size = start + len(texts), [], 0
+                    yield rows(batch.column(0)[at].as_py(), batch.column(1)[at : at + len(texts)], texts)
+                    at, texts, size = at + len(texts), [], 0
             if texts:
-                yield rows(batch.column(0)[start:], texts)
+                yield rows(batch.column(0)[at].as_py(), batch.column(1)[at:], texts)
 
-    doc = F.struct(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint").alias("id"))
-    return docs.select(doc.alias("doc"), "text").mapInArrow(
-        explode, "first bigint, second bigint, doc struct<row: bigint, id: bigint>, n bigint"
+    return docs.select(F.monotonically_increasing_id(), F.col("doc_id").cast("bigint"), "text").mapInArrow(
+        explode,
+        "bucket int, start bigint, ids array<bigint>, first array<bigint>, second array<bigint>, "
+        "short array<int>, row array<int>, n array<int>",
     )
 
 
+def rate_pairs(blocks: DataFrame, seen: np.ndarray, total: int, buckets: int) -> DataFrame:
+    """``row, doc_id, n, known, value``: sums over the pairs that a row has in a bucket, and once its ``doc_id``.
+
+    ``seen`` holds the counts of the numbered words, ``total`` that of all words.
+    """
+
+    def rate(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        def column(name: str) -> tuple[np.ndarray, np.ndarray]:
+            lists = table[name].combine_chunks()
+            return lists.flatten().to_numpy(zero_copy_only=False), lists.value_lengths().to_numpy(zero_copy_only=False)
+
+        starts = table["start"].to_numpy()
+        (row, sizes), (n, _), (short, _) = column("row"), column("n"), column("short")
+        (hashed_first, hashed), (hashed_second, _) = column("first"), column("second")
+        row = row + np.repeat(starts, sizes)
+        is_hashed = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes) < np.repeat(hashed, sizes)
+        code = short.astype(np.int64) & 0xFFFF_FFFF
+        first, second = np.empty(len(row), np.int64), np.empty(len(row), np.int64)
+        first[is_hashed], second[is_hashed] = hashed_first, hashed_second
+        first[~is_hashed], second[~is_hashed] = code >> 16, code & 0xFFFF
+
+        order = np.lexsort((second, first))
+        a, b = first[order], second[order]
+        at = np.flatnonzero(np.r_[True, (a[1:] != a[:-1]) | (b[1:] != b[:-1])][: len(a)])
+        others = np.empty(len(row), np.int64)
+        others[order] = np.repeat(np.add.reduceat(n[order], at, dtype=np.int64) if len(at) else at, np.diff(np.r_[at, len(a)]))
+        others -= n
+        # A known pair is measured against its first word, any other against its second.
+        known = others > 0
+        word = np.where(known, first, second)
+        # A pair of two words without a number counts in the bucket of the one it is measured against.
+        mine = (word > 0) | (word % buckets == key[0].as_py())
+        # All pairs that end in a word of this bucket are here, so they tell how often it occurs.
+        words, ending = np.unique(second[second < 0], return_inverse=True)
+        ended = np.bincount(ending, n[second < 0], len(words))
+        row, n, others, known, word = row[mine], n[mine], others[mine], known[mine], word[mine]
+        count = np.empty(len(word))
+        count[word > 0] = seen[word[word > 0]]
+        count[word < 0] = ended[np.searchsorted(words, word[word < 0])]
+        value = n * np.log(np.where(known, others / count, BACKOFF * count / total))
+
+        docs, of = np.unique(row, return_inverse=True)
+        ids, listed = table["ids"].combine_chunks(), column("ids")[1]
+        named = np.repeat(starts, listed) + np.arange(listed.sum()) - np.repeat(np.cumsum(listed) - listed, listed)
+        none = np.zeros(len(named))
+        sums = [np.r_[np.bincount(of, w, len(docs)), none] for w in (n, n * known, value)]
+        return pa.table(
+            {
+                "row": np.r_[docs, named],
+                "doc_id": pa.concat_arrays([pa.nulls(len(docs), pa.int64()), ids.flatten()]),
+                "n": sums[0].astype(np.int64),
+                "known": sums[1].astype(np.int64),
+                "value": sums[2],
+            }
+        )
+
+    return blocks.groupBy("bucket").applyInArrow(rate, "row bigint, doc_id bigint, n bigint, known bigint, value double")
+
+
 def score_fluency(docs: DataFrame, numbered: int = NUMBERED) -> DataFrame:
     """One row per row of ``docs``: ``doc_id, n_pairs, known_share, score``.
 
@@ -126,36 +220,18 @@ def score_fluency(docs: DataFrame, numbered: int = NUMBERED) -> DataFrame:
     total = words.agg(F.sum("seen")).first()[0] or 1
     top = words.orderBy(F.desc("seen"), "hash").limit(min(numbered, NUMBERED)).collect()
     numbers = {row["hash"]: i for i, row in enumerate(top, 1)}
-    frequent = docs.sparkSession.createDataFrame(
-        pa.table({"word": pa.array(range(1, len(top) + 1), pa.int64()), "seen": pa.array([r["seen"] for r in top], pa.int64())})
-    )
-    # The counts use every column, so they read the same exchange as the join.
-    pairs = word_pairs(docs, numbers).repartition("first", "second")
-    counts = pairs.groupBy("first", "second").agg(F.sum("n").alias("together"), F.count("doc").alias("holders"))
-    short = F.col("second") == 0
-    left = F.when(short, F.shiftright("first", 16)).otherwise(F.col("first"))
-    right = F.when(short, F.col("first").bitwiseAND(F.lit(65_535))).otherwise(F.col("second"))
-    # One row per pair and partition: hashing the counts saves sorting all pairs.
-    joined = pairs.join(counts.hint("shuffle_hash"), ["first", "second"])
-    # A known pair is measured against its first word, any other against its second.
-    others = F.when(F.col("holders") > 1, F.col("together") - F.col("n"))
-    rated = joined.select("doc", "n", others.alias("others"), F.when(F.col("holders") > 1, left).otherwise(right).alias("word"))
-    value = F.coalesce(F.log(F.col("others") / F.col("seen")), F.log(BACKOFF * F.col("seen") / F.lit(total)))
-
-    def summed(rows: DataFrame, counted: DataFrame) -> DataFrame:
-        return rows.join(counted, "word").groupBy("doc").agg(
-            F.sum("n").alias("n"),
-            F.sum(F.when(F.col("others").isNotNull(), F.col("n")).otherwise(0)).alias("known"),
-            F.sum(F.col("n") * value).alias("value"),
-        )
-
-    usual = summed(rated.where("word > 0"), F.broadcast(frequent))
-    unusual = summed(rated.where("word < 0"), words.withColumnRenamed("hash", "word"))
+    seen = np.array([0, *(row["seen"] for row in top)])
+    buckets = max(LEAST_BUCKETS, total // BUCKET_PAIRS)
     return (
-        usual.union(unusual)
-        .groupBy("doc")
-        .agg(F.sum("n").alias("n_pairs"), (F.sum("known") / F.sum("n")).alias("known_share"), (F.sum("value") / F.sum("n")).alias("score"))
-        .select(F.col("doc.id").alias("doc_id"), "n_pairs", "known_share", "score")
+        rate_pairs(pair_blocks(docs, numbers, buckets), seen, total, buckets)
+        .groupBy("row")
+        .agg(
+            F.max("doc_id").alias("doc_id"),
+            F.sum("n").alias("n_pairs"),
+            (F.sum("known") / F.sum("n")).alias("known_share"),
+            (F.sum("value") / F.sum("n")).alias("score"),
+        )
+        .drop("row")
     )
 
 
