@@ -67,24 +67,23 @@ def arrival_watermarks(bars: DataFrame, delay_minutes: int = DEFAULT_DELAY_MINUT
     """Each row with ``watermark``: the greatest bar time among rows fetched strictly earlier, minus the delay.
 
     ``before`` is the greatest bar time (in microseconds) of what arrived before
-    ``bars``. Rows arrive in ``fetched_at`` order. Arrival instants are reduced to
-    their greatest bar time; a running maximum within each minute and one over
-    the minutes give the watermark of every instant.
+    ``bars``. Rows arrive in ``fetched_at`` order. They are dealt out once, by ranges
+    of the minute they arrive in. A running maximum within each minute and one over
+    the minutes give the watermark of every row.
     """
-    per_instant = bars.groupBy("fetched_at").agg(F.max(F.unix_micros("time")).alias("_tmax")).withColumn(
-        "_bucket", F.floor(F.unix_micros("fetched_at") / F.lit(MICROS_PER_MINUTE))
-    )
-    within = Window.partitionBy("_bucket").orderBy("fetched_at").rowsBetween(Window.unboundedPreceding, -1)
-    local = per_instant.withColumn("_before_in_bucket", F.max("_tmax").over(within))
-    per_bucket = per_instant.groupBy("_bucket").agg(F.max("_tmax").alias("_bucket_max"))
+    arrival, micros = F.unix_micros("fetched_at"), F.unix_micros("time")
+    bucket = F.floor(arrival / F.lit(MICROS_PER_MINUTE)).alias("_bucket")
+    per_bucket = bars.groupBy(bucket).agg(F.max(micros).alias("_bucket_max"))
     # One row per minute that a batch covers.
     across = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_bucket.select("_bucket", F.max("_bucket_max").over(across).alias("_before_buckets"))
+    within = Window.partitionBy("_bucket").orderBy(arrival).rangeBetween(Window.unboundedPreceding, -1)
+    dealt = bars.select("*", bucket).repartitionByRange("_bucket").withColumn("_before_in_bucket", F.max(micros).over(within))
     greatest = F.greatest("_before_in_bucket", "_before_buckets", F.lit(before).cast("bigint"))
-    seen = local.join(prefix, on="_bucket", how="inner").select(
-        "fetched_at", F.timestamp_micros(greatest - F.lit(delay_minutes * MICROS_PER_MINUTE)).alias("watermark")
+    watermark = F.timestamp_micros(greatest - F.lit(delay_minutes * MICROS_PER_MINUTE))
+    return dealt.join(F.broadcast(prefix), on="_bucket", how="left").select(
+        *[dealt[c] for c in bars.columns], F.when(F.col("fetched_at").isNotNull(), watermark).alias("watermark")
     )
-    return bars.join(seen, on="fetched_at", how="left")
 
 
 def microseconds_late() -> Column:
@@ -100,7 +99,9 @@ def store_means(spark: SparkSession, tables: RollupTables, start: int | None, en
         bars = bars.where((micros >= start - start % MICROS_PER_HOUR) & (F.col("dt") >= F.lit(_day(start))))
     if end is not None:
         bars = bars.where((micros < end - end % MICROS_PER_HOUR) & (F.col("dt") <= F.lit(_day(end))))
-    with kept(hourly_rollup(versions.first_arrival(bars))) as means:
+    # Dealt out by hour and pair, a bar meets its copies and then the other bars of its mean.
+    dealt = bars.withColumn("hour", hour_floor("time")).repartition("hour", "coin", "currency")
+    with kept(hourly_rollup(versions.first_arrival(dealt, ["hour", *versions.KEY]))) as means:
         warehouse.append_hourly(spark, means, tables.hourly)
 
 
@@ -119,7 +120,8 @@ def take_batch(bars: DataFrame, batch: int, tables: RollupTables, delay_minutes:
         late = marked.where(F.col("_late") >= 0).withColumn("lateness", F.expr("_late div 1000000"))
         clock = spark.createDataFrame([(greatest, batch)], "greatest bigint, batch bigint")
         on_time = marked.where(F.coalesce(F.col("_late") < 0, F.lit(True))).withColumn("dt", utc_date("time"))
-        insert_rows(spark, on_time, tables.open, OPEN_COLUMNS, ["dt"], ["coin", "currency", "time"])
+        # Rows that arrive together are of the same days, so they are written where they are.
+        insert_rows(spark, on_time, tables.open, OPEN_COLUMNS, ["dt"], ["coin", "currency", "time"], dealt=True)
         with session_conf(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
             late.select(*LATE_COLUMNS, F.lit(batch).cast("bigint").alias("batch")).write.insertInto(tables.late, overwrite=True)
             if greatest is not None:

@@ -9,8 +9,8 @@ import pytest
 
 from quotelake.schemas import LAKE_STORED, QUOTE_RESPONSES
 from quotelake.sources import lake, warehouse
-from quotelake.sources.workspace import new_run_folder, run_database
-from quotelake.streaming import ingest, minute_load
+from quotelake.sources.workspace import new_run_folder, run_database, session_conf
+from quotelake.streaming import ingest, minute_load, rollup
 
 NOON = dt.datetime(2026, 11, 2, 12, tzinfo=dt.timezone.utc)
 
@@ -81,3 +81,17 @@ def test_stored_minutes_are_searched_for_late_bars_only(spark, monkeypatch):
     assert searched == [2, 3]
     stored = sorted((int((r["time"].astimezone(dt.timezone.utc) - NOON).total_seconds()) // 60, r["high"]) for r in spark.table(table).collect())
     assert stored == [(m, 1.0) for m in (0, 1, 2, 3, 800, 801)]
+
+
+def test_watermarks_deal_out_rows_once(spark):
+    start = dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc)
+    # Seconds of arrival and of the bar, made up for the test.
+    rows = [(0, 50), (0, 10), (1, 40), (59, 90), (60, 20), (200, 95), (200, 99), (201, 0)]
+    bars = spark.createDataFrame([tuple(start + dt.timedelta(seconds=s) for s in r) for r in rows], "fetched_at timestamp, time timestamp")
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        marked = rollup.arrival_watermarks(bars, 0)
+        assert "SortMergeJoin" not in marked._jdf.queryExecution().executedPlan().toString()
+        found = marked.selectExpr("unix_micros(fetched_at) a", "unix_micros(time) t", "unix_micros(watermark) w").collect()
+    assert len(found) == len(rows)
+    for row in found:
+        assert row["w"] == max((r["t"] for r in found if r["a"] < row["a"]), default=None)
